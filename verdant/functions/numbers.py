@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 # White space removed from both ends of a delivered line: space, tab, CR,
 # LF, vertical tab and form feed.  A byte-order mark is not white space.
-_EDGE_SPACE = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
+_EDGE_SPACE = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+\z"
 
 # A number field: optional spaces, then a signed decimal with an optional
 # exponent, a signed inf/infinity or an unsigned nan, then optional spaces.
-# Case is ignored.  Spellings such as 1d, 0x1p3, 1_0 and -nan do not match.
+# Case is ignored.  Spellings such as 1d, 0x1p3, 1_0 and -nan do not match,
+# and only the space character pads a field (``\z`` so that a trailing CR
+# is not taken for the end of the text).
 NUMBER_PATTERN = (
-    r"(?i)^ *([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan) *$"
+    r"(?i)^ *([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan) *\z"
 )
 
 

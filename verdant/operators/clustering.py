@@ -247,3 +247,56 @@ def cluster_sizes(df: DataFrame, vec: str, centers: Centers, dim: int) -> DataFr
         F.coalesce("size", F.lit(0)).cast("long").alias("size"),
         F.coalesce("cost", F.lit(0.0)).cast("double").alias("cost"),
     )
+
+
+def score_records(
+    df: DataFrame,
+    model: Model,
+    keep: Sequence[str],
+    with_scaled: bool = True,
+    version_col: str | None = "model_version",
+) -> DataFrame:
+    """Scale the features with the model's statistics and add the nearest centre.
+
+    One projection of literal arithmetic: ``scaled`` (when asked),
+    ``cluster_id`` and, when ``version_col`` is set, the model's version.
+    """
+    xs = scaled_exprs(model.scaler)
+    staged = df.select(*keep, F.array(*xs).alias("scaled"))
+    xcols = [F.col("scaled").getItem(i) for i in range(len(xs))]
+    near = nearest(xcols, model.centers.ids, model.centers.vectors)
+    cols = [*keep]
+    if with_scaled:
+        cols.append("scaled")
+    cols.append(near.getField("cluster_id").alias("cluster_id"))
+    if version_col:
+        cols.append(F.lit(int(model.version)).cast("int").alias(version_col))
+    return staged.select(*cols)
+
+
+def score_by_version(
+    df: DataFrame, models: Mapping[int, Model], version: Column, keep: Sequence[str], with_scaled: bool = True
+) -> DataFrame:
+    """Score each row with the model version named by ``version`` for that row.
+
+    Every version's scaling and search are literal expressions chosen by a
+    CASE on the version, so rows of many versions are scored in one pass.
+    """
+    vs = sorted(models)
+    feats = list(models[vs[0]].scaler.features)
+    staged = df.select(*keep, *[c for c in feats if c not in keep], version.cast("int").alias("model_version"))
+    v = F.col("model_version")
+    dim = len(models[vs[0]].scaler.features)
+    scaled_case = None
+    for m in vs:
+        arr = F.array(*scaled_exprs(models[m].scaler))
+        scaled_case = F.when(v == m, arr) if scaled_case is None else scaled_case.when(v == m, arr)
+    staged = staged.withColumn("scaled", scaled_case)
+    xcols = [F.col("scaled").getItem(i) for i in range(dim)]
+    cid = None
+    for m in vs:
+        c = nearest(xcols, models[m].centers.ids, models[m].centers.vectors).getField("cluster_id")
+        cid = F.when(v == m, c) if cid is None else cid.when(v == m, c)
+    out = staged.withColumn("cluster_id", cid)
+    cols = [*keep, *(["scaled"] if with_scaled else []), "cluster_id", "model_version"]
+    return out.select(*cols)

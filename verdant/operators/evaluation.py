@@ -281,3 +281,30 @@ def _finish(scored: DataFrame, cluster: str, by: Sequence[str]) -> DataFrame:
         F.col("clusters").cast("int").alias("clusters"),
         F.when(F.col("clusters") >= 2, F.col("_mean")).alias("silhouette"),
     )
+
+
+def group_quality(
+    scored: DataFrame,
+    by: Sequence[str],
+    label: str = "species",
+    cluster: str = "cluster_id",
+    vector: str = "scaled",
+    dim: int = 7,
+    with_index: bool = True,
+) -> DataFrame:
+    """Per group: rows, clusters, silhouette and label agreement.
+
+    Majority labels and label indexes are taken within each group, so each
+    group (a micro-batch, a model version) is judged on its own rows.
+    """
+    xs = [F.col(vector).getItem(i) for i in range(dim)]
+    sil = silhouette(scored.select(*by, cluster, vector), xs, cluster, by)
+    ct = contingency(scored, label, cluster, by)
+    maj = label_metrics(ct, label, cluster, by, "majority")
+    out = sil.select(*by, F.col("n").alias("rows"), "clusters", "silhouette").join(maj.drop("n"), list(by), "left")
+    if with_index:
+        idx = label_metrics(ct, label, cluster, by, "index").select(
+            *by, F.col("accuracy").alias("accuracy_index"), F.col("weighted_f1").alias("weighted_f1_index")
+        )
+        out = out.join(idx, list(by), "left")
+    return out
