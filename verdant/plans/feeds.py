@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verdant.functions.numbers import NUMBER_PATTERN
 from verdant.operators.ingest import classify_lines, clean_lines, rejected_lines
 from verdant.plans.tables import feed_lines
+from verdant.schema import FEATURES, HEADER_LINE, RECORD_FIELDS
 from verdant.session import read_table
 
-_ROW = F.lit(1)
 
 
 def clean_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     which hold at most 7 rows per feed, not over delivery rows.
     """
     per = outcomes(spark, data_dir).groupBy("feed_id", "outcome").agg(
-        F.count(_ROW).alias("deliveries"), F.count_distinct("line_id").alias("lines")
+        F.count(F.lit(1)).alias("deliveries"), F.count_distinct("line_id").alias("lines")
     )
     feeds = read_table(spark, data_dir, "feeds").select("feed_id", "feed_name")
     total = F.sum("deliveries").over(Window.partitionBy("feed_id"))
@@ -65,7 +66,7 @@ def late_line_report(spark: SparkSession, data_dir: str, late_after_s: float = 6
     delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) / F.lit(1e6)
     staged = rows.select("feed_id", delay.alias("delay"))
     agg = staged.groupBy("feed_id").agg(
-        F.count(_ROW).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.count("delay").alias("timed"),
         F.count_if(F.col("delay") > late_after_s).alias("late"),
         F.max("delay").alias("max_delay_s"),
@@ -87,7 +88,7 @@ def feed_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed_id", F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour"), "outcome"
     )
     agg = rows.groupBy("feed_id", "hour").agg(
-        F.count(_ROW).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.count_if(o == "valid").alias("valid"),
         F.count_if(o.isin("field_count", "bad_number", "non_finite_feature")).alias("rejected"),
         F.count_if(o.isin("blank", "control", "header")).alias("dropped"),
@@ -98,7 +99,7 @@ def feed_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def drain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each drain: deliveries, valid records, distinct feeds, arrival span."""
     agg = outcomes(spark, data_dir).groupBy("drain_no").agg(
-        F.count(_ROW).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.count_if(F.col("outcome") == "valid").alias("valid"),
         F.count_distinct("feed_id").alias("feeds"),
         F.min("received_at").alias("first_received"),
@@ -113,3 +114,95 @@ def drain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_received",
         (F.col("valid") == 0).alias("empty"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used to test these jobs.
+# ---------------------------------------------------------------------------
+
+
+def _classified_lines_sql() -> str:
+    pattern = NUMBER_PATTERN.replace("\\z", "$")
+    pos = {name: i + 1 for i, (name, _) in enumerate(RECORD_FIELDS)}
+    numeric = [name for name, t in RECORD_FIELDS if t.typeName() == "double"]
+    numbers_ok = " AND ".join(f"regexp_full_match(p[{pos[n]}], '{pattern}')" for n in numeric)
+    finite = " AND ".join(f"isfinite(try_cast(p[{pos[f]}] AS DOUBLE))" for f in FEATURES)
+    typed = ",\n      ".join(
+        f"p[{pos[n]}] AS {n}" if t.typeName() == "string" else f"try_cast(p[{pos[n]}] AS DOUBLE) AS {n}"
+        for n, t in RECORD_FIELDS
+    )
+    return rf"""
+cleaned AS (
+  SELECT *, regexp_replace(value, '^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$', '', 'g') AS cleaned FROM feed_lines
+),
+marked AS (
+  SELECT *, CASE WHEN cleaned = '' THEN 'blank' WHEN cleaned = '/exit' THEN 'control'
+                 WHEN cleaned = '{HEADER_LINE}' THEN 'header' END AS drop_reason,
+         string_split(cleaned, ',') AS p
+  FROM cleaned
+),
+checked AS (
+  SELECT *, CAST(len(p) AS INTEGER) AS n_fields,
+         CASE WHEN drop_reason IS NOT NULL THEN NULL
+              WHEN len(p) <> {len(RECORD_FIELDS)} THEN 'field_count'
+              WHEN NOT ({numbers_ok}) THEN 'bad_number'
+              WHEN NOT ({finite}) THEN 'non_finite_feature' END AS reject_reason
+  FROM marked
+),
+classified AS (
+  SELECT *, coalesce(drop_reason, reject_reason, 'valid') AS outcome FROM checked
+),
+records AS (
+  SELECT line_id, feed_id, drain_no,
+      {typed}
+  FROM classified WHERE outcome = 'valid'
+)"""
+
+
+CLASSIFIED_LINES_SQL = _classified_lines_sql()
+
+CLEANED_LINES_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT line_id, feed_id, drain_no, received_at, cleaned, drop_reason IS NULL AS kept, drop_reason FROM classified"""
+
+VALID_RECORDS_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT * FROM records"""
+
+REJECTED_LINES_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT line_id, feed_id, drain_no, value, reject_reason AS reason, n_fields FROM classified WHERE reject_reason IS NOT NULL"""
+
+OUTCOMES_PER_FEED_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+per AS (SELECT feed_id, outcome, count(*) AS deliveries, count(DISTINCT line_id) AS lines FROM classified GROUP BY 1, 2)
+SELECT per.feed_id, f.feed_name, outcome, deliveries, lines,
+       deliveries / sum(deliveries) OVER (PARTITION BY per.feed_id) AS share
+FROM per LEFT JOIN feeds f ON f.feed_id = per.feed_id"""
+
+OUTCOMES_PER_DRAIN_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT drain_no, outcome, count(*) AS deliveries FROM classified GROUP BY 1, 2"""
+
+LATE_DELIVERIES_SQL = """WITH d AS (
+  SELECT feed_id, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay FROM feed_lines
+)
+SELECT feed_id, count(*) AS deliveries, count(delay) AS timed, count(*) FILTER (WHERE delay > 60) AS late,
+       CAST(max(delay) AS DOUBLE) AS max_delay_s,
+       CASE WHEN count(delay) > 0 THEN (count(*) FILTER (WHERE delay > 60)) / count(delay) END AS late_share
+FROM d GROUP BY feed_id"""
+
+HOURLY_TRAFFIC_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT feed_id, date_trunc('hour', received_at) AS hour, count(*) AS deliveries,
+       count(*) FILTER (WHERE outcome = 'valid') AS valid,
+       count(*) FILTER (WHERE outcome IN ('field_count', 'bad_number', 'non_finite_feature')) AS rejected,
+       count(*) FILTER (WHERE outcome IN ('blank', 'control', 'header')) AS dropped
+FROM classified GROUP BY 1, 2"""
+
+DRAIN_SIZES_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
+SELECT drain_no, count(*) AS deliveries, count(*) FILTER (WHERE outcome = 'valid') AS valid,
+       count(DISTINCT feed_id) AS feeds, min(received_at) AS first_received, max(received_at) AS last_received,
+       count(*) FILTER (WHERE outcome = 'valid') = 0 AS empty
+FROM classified GROUP BY drain_no"""
+
+FIRST_DELIVERIES_SQL = """SELECT line_id, feed_id, sent_at, received_at, drain_no, value, deliveries FROM (
+  SELECT *, count(*) OVER (PARTITION BY line_id) AS deliveries,
+         row_number() OVER (PARTITION BY line_id ORDER BY received_at) AS rn
+  FROM feed_lines) WHERE rn = 1"""
+
+ALL_DELIVERIES_SQL = "SELECT line_id, feed_id, sent_at, received_at, drain_no, value FROM feed_lines"

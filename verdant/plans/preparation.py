@@ -125,3 +125,48 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.approx_quantiles(usable_specimens(spark, data_dir, ())).select(
         "feature", F.col("n").cast("long").alias("n"), "p01", "p50", "p99"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used to test these jobs.
+# ---------------------------------------------------------------------------
+
+USABLE_SPECIMENS_SQL = "SELECT * FROM specimens WHERE " + " AND ".join(f"coalesce(isfinite({f}), false)" for f in FEATURES)
+
+SHUFFLE_POSITIONS_SQL = """SELECT specimen_id,
+  row_number() OVER (ORDER BY md5('42:' || CAST(specimen_id AS VARCHAR)), specimen_id) - 1 AS position
+FROM specimens"""
+
+SPLIT_SIDES_SQL = f"""WITH pos AS ({SHUFFLE_POSITIONS_SQL}),
+n AS (SELECT count(*) AS n FROM specimens)
+SELECT specimen_id, CASE WHEN position < floor(n * 0.8) THEN 'train' ELSE 'stream' END AS split FROM pos, n"""
+
+SPLIT_COUNTS_SQL = f"""WITH sides AS ({SPLIT_SIDES_SQL}),
+j AS (SELECT s.split, sp.species FROM sides s JOIN specimens sp USING (specimen_id))
+SELECT split, species, false AS all_labels, count(*) AS rows FROM j GROUP BY split, species
+UNION ALL
+SELECT split, NULL, true, count(*) FROM j GROUP BY split"""
+
+FEATURE_VECTORS_SQL = f"""SELECT specimen_id, species, [{', '.join(FEATURES)}] AS features FROM ({USABLE_SPECIMENS_SQL})"""
+
+UNUSABLE_SPECIMENS_SQL = f"""SELECT specimen_id,
+  CASE WHEN {' OR '.join(f'{f} IS NULL' for f in FEATURES)} THEN 'null_feature' ELSE 'non_finite_feature' END AS reason,
+  CASE WHEN {' OR '.join(f'{f} IS NULL' for f in FEATURES)}
+       THEN coalesce({', '.join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in FEATURES)})
+       ELSE coalesce({', '.join(f"CASE WHEN NOT isfinite({f}) THEN '{f}' END" for f in FEATURES)}) END AS first_feature
+FROM specimens
+WHERE NOT ({' AND '.join(f'coalesce(isfinite({f}), false)' for f in FEATURES)})"""
+
+TRAINING_STATISTICS_SQL = f"""WITH train AS (
+  SELECT u.* FROM ({USABLE_SPECIMENS_SQL}) u JOIN ({SPLIT_SIDES_SQL}) s USING (specimen_id) WHERE s.split = 'train'
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{f}' AS feature, count(*) AS n, avg({f}) AS mean, "
+    f"CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp({f}) END AS std FROM train"
+    for i, f in enumerate(FEATURES)
+)
+
+SPECIMENS_SQL = "SELECT " + ", ".join(SPECIMEN_SCHEMA.fieldNames()) + " FROM specimens"
+
+TRAIN_SIDE_SPECIMENS_SQL = f"""SELECT sp.* FROM ({SPECIMENS_SQL}) sp JOIN ({SPLIT_SIDES_SQL}) s USING (specimen_id)
+WHERE s.split = 'train'"""

@@ -194,3 +194,175 @@ def purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.per_label_report(_versions_ct(spark, data_dir), by=["model_version"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the stored tables, used to test these jobs.
+# ---------------------------------------------------------------------------
+
+_DIM = len(FEATURES)
+
+
+def _scaled_list(prefix: str = "u.") -> str:
+    parts = [
+        f"CASE WHEN sv.s{i} = 0 THEN 0.0 ELSE ({prefix}{f} - sv.m{i}) / sv.s{i} END" for i, f in enumerate(FEATURES)
+    ]
+    return "[" + ", ".join(parts) + "]"
+
+
+def _distance(a: str, b: str) -> str:
+    return " + ".join(f"({a}[{i + 1}] - {b}[{i + 1}]) * ({a}[{i + 1}] - {b}[{i + 1}])" for i in range(_DIM))
+
+
+SCALER_VECTORS_SQL = (
+    "SELECT model_version, "
+    + ", ".join(
+        f"max(mean) FILTER (WHERE position = {i}) AS m{i}, max(std) FILTER (WHERE position = {i}) AS s{i}"
+        for i in range(_DIM)
+    )
+    + " FROM (SELECT DISTINCT model_version, position, mean, std FROM model_scalers) GROUP BY model_version"
+)
+
+SCALED_SPECIMENS_SQL = f"""SELECT u.specimen_id, u.species, sv.model_version, {_scaled_list()} AS scaled
+FROM (SELECT * FROM specimens WHERE {' AND '.join(f'coalesce(isfinite({f}), false)' for f in FEATURES)}) u
+CROSS JOIN ({SCALER_VECTORS_SQL}) sv"""
+
+ASSIGNED_SPECIMENS_SQL = f"""SELECT specimen_id, species, model_version, cluster_id, distance, scaled FROM (
+  SELECT s.specimen_id, s.species, s.model_version, c.cluster_id, s.scaled, {_distance('s.scaled', 'c.center')} AS distance,
+         row_number() OVER (PARTITION BY s.specimen_id, s.model_version
+                            ORDER BY {_distance('s.scaled', 'c.center')}, c.cluster_id) AS rn
+  FROM ({SCALED_SPECIMENS_SQL}) s
+  JOIN (SELECT DISTINCT model_version, cluster_id, center FROM model_centers) c USING (model_version)
+) WHERE rn = 1"""
+
+ASSIGNMENTS_SQL = f"SELECT specimen_id, model_version, cluster_id, distance FROM ({ASSIGNED_SPECIMENS_SQL})"
+
+MODEL_ASSIGNMENTS_SQL = f"SELECT specimen_id, model_version, cluster_id FROM ({ASSIGNED_SPECIMENS_SQL})"
+
+STANDARDIZED_SQL = f"SELECT specimen_id, model_version, scaled FROM ({SCALED_SPECIMENS_SQL})"
+
+CENTRE_COSTS_SQL = f"""SELECT c.model_version, c.cluster_id, coalesce(count(a.specimen_id), 0) AS size,
+  coalesce(sum(a.distance), 0.0) AS cost
+FROM (SELECT DISTINCT model_version, cluster_id FROM model_centers) c
+LEFT JOIN ({ASSIGNED_SPECIMENS_SQL}) a USING (model_version, cluster_id)
+GROUP BY c.model_version, c.cluster_id"""
+
+CLUSTER_PAIRS_SQL = f"""WITH a AS ({ASSIGNED_SPECIMENS_SQL}),
+p AS (SELECT a0.cluster_id AS cluster_v0, a1.cluster_id AS cluster_v1
+      FROM a a0 JOIN a a1 ON a0.specimen_id = a1.specimen_id AND a0.model_version = 0 AND a1.model_version = 1)
+SELECT cluster_v0, cluster_v1, count(*) AS specimens, count(*) / (SELECT count(*) FROM p) AS share
+FROM p GROUP BY 1, 2"""
+
+LABEL_COUNTS_SQL = f"""SELECT model_version, cluster_id, species, count(*) AS n
+FROM ({ASSIGNED_SPECIMENS_SQL}) WHERE species IS NOT NULL GROUP BY 1, 2, 3"""
+
+MAJORITY_LABELS_SQL = f"""SELECT model_version, cluster_id, dominant_class, max_count, labelled FROM (
+  SELECT model_version, cluster_id, species AS dominant_class, n AS max_count,
+         sum(n) OVER (PARTITION BY model_version, cluster_id) AS labelled,
+         row_number() OVER (PARTITION BY model_version, cluster_id ORDER BY n DESC, encode(species)) AS rn
+  FROM ({LABEL_COUNTS_SQL})
+) WHERE rn = 1"""
+
+ROWS_WITH_MAJORITY_SQL = f"""SELECT a.specimen_id, a.model_version, a.cluster_id, a.species, d.dominant_class,
+  a.species = d.dominant_class AS matches
+FROM ({ASSIGNED_SPECIMENS_SQL}) a JOIN ({MAJORITY_LABELS_SQL}) d USING (model_version, cluster_id)
+WHERE a.species IS NOT NULL"""
+
+MAPPED_LABELS_SQL = f"""SELECT a.specimen_id, a.model_version, a.cluster_id, a.species, d.dominant_class AS mapped_prediction
+FROM ({ASSIGNED_SPECIMENS_SQL}) a LEFT JOIN ({MAJORITY_LABELS_SQL}) d USING (model_version, cluster_id)"""
+
+LABEL_RANKS_SQL = f"""SELECT species, count(*) AS count,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, encode(species)) - 1 AS DOUBLE) AS label_index
+FROM (SELECT * FROM specimens WHERE {' AND '.join(f'coalesce(isfinite({f}), false)' for f in FEATURES)}) u
+WHERE species IS NOT NULL GROUP BY species"""
+
+EVALUATION_ROWS_SQL = f"""SELECT a.specimen_id, a.species AS true_label, CAST(a.cluster_id AS DOUBLE) AS prediction,
+  r.label_index AS indexed_label
+FROM ({ASSIGNED_SPECIMENS_SQL}) a JOIN ({LABEL_RANKS_SQL}) r USING (species)
+WHERE a.model_version = 0"""
+
+_PER_LABEL_MAJORITY = f"""WITH ct AS ({LABEL_COUNTS_SQL}),
+dom AS ({MAJORITY_LABELS_SQL}),
+t AS (SELECT model_version, species, sum(n) AS t FROM ct GROUP BY 1, 2),
+p AS (SELECT model_version, dominant_class AS species, sum(labelled) AS p, sum(max_count) AS tp FROM dom GROUP BY 1, 2),
+per AS (SELECT t.model_version, t.species, t.t, coalesce(p.p, 0) AS p, coalesce(p.tp, 0) AS tp
+        FROM t LEFT JOIN p USING (model_version, species))"""
+
+MAJORITY_METRICS_SQL = f"""{_PER_LABEL_MAJORITY},
+tot AS (SELECT model_version, sum(t) AS n FROM per GROUP BY 1)
+SELECT model_version, CAST(tot.n AS BIGINT) AS n, sum(tp) / tot.n AS accuracy,
+  sum(t / tot.n * tp / t) AS weighted_recall, sum(t / tot.n * 2 * tp / (t + p)) AS weighted_f1
+FROM per JOIN tot USING (model_version) GROUP BY model_version, tot.n"""
+
+PER_LABEL_SQL = f"""{_PER_LABEL_MAJORITY}
+SELECT model_version, species, CAST(t AS BIGINT) AS support, CAST(p AS BIGINT) AS predicted, CAST(tp AS BIGINT) AS tp,
+  CAST(p - tp AS BIGINT) AS fp, CAST(t - tp AS BIGINT) AS fn,
+  CASE WHEN p > 0 THEN tp / p END AS precision, tp / t AS recall, 2 * tp / (t + p) AS f1
+FROM per"""
+
+PURITY_SQL = f"""SELECT model_version, CAST(sum(labelled) AS BIGINT) AS n, CAST(sum(max_count) AS BIGINT) AS matched,
+  coalesce(sum(max_count) / nullif(sum(labelled), 0), 0.0) AS purity
+FROM ({MAJORITY_LABELS_SQL}) GROUP BY model_version"""
+
+INDEX_METRICS_SQL = f"""WITH ct AS ({LABEL_COUNTS_SQL}),
+t AS (SELECT model_version, species, sum(n) AS t FROM ct GROUP BY 1, 2),
+idx AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY t DESC, encode(species)) - 1 AS j FROM t),
+p AS (SELECT model_version, cluster_id AS j, sum(n) AS p FROM ct GROUP BY 1, 2),
+tp AS (SELECT ct.model_version, idx.j, sum(ct.n) AS tp FROM ct JOIN idx USING (model_version, species)
+       WHERE ct.cluster_id = idx.j GROUP BY 1, 2),
+per AS (SELECT idx.model_version, idx.t, coalesce(p.p, 0) AS p, coalesce(tp.tp, 0) AS tp
+        FROM idx LEFT JOIN p USING (model_version, j) LEFT JOIN tp USING (model_version, j)),
+tot AS (SELECT model_version, sum(t) AS n FROM per GROUP BY 1)
+SELECT model_version, CAST(tot.n AS BIGINT) AS n, sum(tp) / tot.n AS accuracy,
+  sum(t / tot.n * tp / t) AS weighted_recall, sum(t / tot.n * 2 * tp / (t + p)) AS weighted_f1
+FROM per JOIN tot USING (model_version) GROUP BY model_version, tot.n"""
+
+
+def pairwise_silhouette_sql(rows_sql: str, group: str, cluster: str, vector: str) -> str:
+    """Silhouette by its pairwise definition, for testing the pair-free formula."""
+    return f"""WITH r AS (SELECT row_number() OVER () AS rid, {group} AS g, {cluster} AS c, {vector} AS v FROM ({rows_sql})),
+pairs AS (
+  SELECT a.rid, a.g, a.c AS own, b.c AS other, {_distance('a.v', 'b.v')} AS d
+  FROM r a JOIN r b ON a.g IS NOT DISTINCT FROM b.g AND a.rid <> b.rid
+),
+per AS (SELECT rid, g, own, other, avg(d) AS md, count(*) AS cnt FROM pairs GROUP BY 1, 2, 3, 4),
+sizes AS (SELECT g, c, count(*) AS n FROM r GROUP BY 1, 2),
+ab AS (
+  SELECT r.rid, r.g, s.n AS n_own,
+    coalesce(max(per.md) FILTER (WHERE per.other = r.c), 0.0) AS a,
+    min(per.md) FILTER (WHERE per.other <> r.c) AS b
+  FROM r JOIN sizes s ON s.g IS NOT DISTINCT FROM r.g AND s.c = r.c
+  LEFT JOIN per ON per.rid = r.rid
+  GROUP BY r.rid, r.g, s.n
+),
+sv AS (SELECT g, CASE WHEN n_own = 1 OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s, b FROM ab),
+cl AS (SELECT g, count(*) AS clusters FROM sizes GROUP BY g)
+SELECT sv.g, count(*) AS n, CAST(cl.clusters AS INTEGER) AS clusters,
+  CASE WHEN cl.clusters >= 2 THEN avg(sv.s) END AS silhouette
+FROM sv JOIN cl ON cl.g IS NOT DISTINCT FROM sv.g GROUP BY sv.g, cl.clusters"""
+
+
+SILHOUETTE_BY_VERSION_SQL = (
+    "SELECT g AS model_version, n, clusters, silhouette FROM ("
+    + pairwise_silhouette_sql(ASSIGNED_SPECIMENS_SQL, "model_version", "cluster_id", "scaled")
+    + ")"
+)
+
+LABEL_SILHOUETTE_SQL = (
+    "SELECT n, clusters AS labels, silhouette FROM ("
+    + pairwise_silhouette_sql(
+        f"SELECT * FROM ({SCALED_SPECIMENS_SQL}) WHERE model_version = 0 AND species IS NOT NULL", "0", "species", "scaled"
+    )
+    + ")"
+)
+
+SEGMENTS_SQL = f"""WITH a AS (SELECT * FROM ({ASSIGNED_SPECIMENS_SQL}) WHERE model_version = 0),
+raw AS (SELECT a.cluster_id, a.species, {', '.join(f'sp.{f}' for f in FEATURES)}
+        FROM a JOIN specimens sp USING (specimen_id)),
+sz AS (SELECT cluster_id, count(*) AS size, [{', '.join(f'avg({f})' for f in FEATURES)}] AS mean_features
+       FROM raw GROUP BY cluster_id),
+dom AS (SELECT * FROM ({MAJORITY_LABELS_SQL}) WHERE model_version = 0)
+SELECT c.cluster_id, coalesce(sz.size, 0) AS size, sz.mean_features, dom.dominant_class,
+  coalesce(dom.max_count, 0) AS max_count
+FROM (SELECT DISTINCT cluster_id FROM model_centers WHERE model_version = 0) c
+LEFT JOIN sz USING (cluster_id) LEFT JOIN dom USING (cluster_id)"""

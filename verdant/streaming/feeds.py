@@ -78,7 +78,8 @@ def ingest_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_output(spark, out_dir, "records", RECORDS_SCHEMA).drop("batch_id")
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected deliveries with their reason, from the stream's quarantine table."""
     out_dir = out_dir or fresh_dir(spark, "ingest")
     ingest_stream(feed_stream(spark, data_dir), out_dir)
     return read_output(spark, out_dir, "quarantine", QUARANTINE_SCHEMA).drop("batch_id")
