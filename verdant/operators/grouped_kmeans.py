@@ -1,0 +1,303 @@
+"""Many independent reproducible k-means fits in one set of Spark passes.
+
+Each fit is a group of rows tagged by a fit key.  Every fit starts from its
+first k distinct vectors in hash order and runs Lloyd rounds: assign each row
+to the nearest of its fit's centres (ties to the smallest index), move every
+centre to the mean of its rows, keep a centre that has no rows, and stop when
+no centre changes or after the round limit.
+
+One round for all fits is one aggregation job over the tagged rows.  The
+centres of all active fits form a small table (fits x k rows) that is
+broadcast to the rows; its size is bounded by the number of fits the caller
+submits, which the caller caps.  Only k centres per fit reach the driver.
+
+Coordinate sums are exact decimals, so a fit gives the same centres however
+the rows are partitioned or ordered, and a replayed fit reproduces its
+result bit for bit.
+
+Many small windows (such as the buffers of an online loop) would spend most
+of their time in per-round job overhead, so a window whose row count is known
+to be bounded can instead be fitted whole inside one task
+(``fit_and_score_groups``): the rows are shuffled by window and each task runs
+the same rounds on its windows with NumPy, summing coordinates exactly with
+``math.fsum``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from verdant.sources.local import local_frame
+from verdant.sources.models import Centers
+
+# Exact accumulator for coordinate sums: 20 integer and 18 fraction digits.
+SUM_TYPE = T.DecimalType(38, 18)
+
+# Largest centre table (fits x k) broadcast to the rows in one round.
+MAX_BROADCAST_CENTRES = 200_000
+
+
+@dataclass(frozen=True)
+class GroupFit:
+    centers: Centers
+    rounds: int
+
+
+def _nearest_of(xs: Sequence[Column], cs: Column, k: int) -> Column:
+    """struct(distance, cluster_id) of the nearest of the first k centres in ``cs``.
+
+    Missing centres (a fit with fewer than k) give NULL and are skipped.
+    """
+    cands = []
+    for c in range(k):
+        centre = cs.getItem(c)
+        d = reduce(add, [(x - centre.getItem(i)) * (x - centre.getItem(i)) for i, x in enumerate(xs)])
+        cands.append(F.when(centre.isNotNull(), F.struct(d.alias("distance"), F.lit(c).alias("cluster_id"))))
+    return cands[0] if len(cands) == 1 else F.least(*cands)
+
+
+def _centre_frame(spark, fit_col: str, fit_type: T.DataType, centres: Mapping[Hashable, list[tuple[float, ...]]]):
+    if len(centres) and sum(len(v) for v in centres.values()) > MAX_BROADCAST_CENTRES:
+        raise ValueError("too many centres for one round; submit fewer fits at a time")
+    schema = T.StructType(
+        [T.StructField(fit_col, fit_type, False), T.StructField("_cs", T.ArrayType(T.ArrayType(T.DoubleType())), False)]
+    )
+    return local_frame(spark, [(f, [list(c) for c in cs]) for f, cs in centres.items()], schema)
+
+
+def hash_starts(
+    rows: DataFrame, fit_col: str, xs: Sequence[str], order: Sequence[str], ks: Mapping[Hashable, int]
+) -> dict[Hashable, list[tuple[float, ...]]]:
+    """Per fit, the first k distinct vectors in ``order``.
+
+    A row-number filter per fit lets Spark keep only a bounded head of each
+    fit in every task before the shuffle; fits whose head holds fewer than k
+    distinct vectors are fetched again with a longer head.
+    """
+    pending = dict(ks)
+    out: dict[Hashable, list[tuple[float, ...]]] = {}
+    m = max(4 * max(ks.values(), default=1), 16)
+    while pending:
+        w = Window.partitionBy(fit_col).orderBy(*order)
+        head = (
+            rows.where(F.col(fit_col).isin(list(pending)))
+            .select(fit_col, *order, *xs, F.row_number().over(w).alias("_rn"))
+            .where(F.col("_rn") <= m)
+            .select(fit_col, "_rn", *xs)
+            .collect()
+        )
+        by_fit: dict[Hashable, list] = {}
+        for r in head:
+            by_fit.setdefault(r[fit_col], []).append(r)
+        again = {}
+        for f, k in pending.items():
+            rs = sorted(by_fit.get(f, []), key=lambda r: r["_rn"])
+            picked, seen = [], set()
+            for r in rs:
+                v = tuple(float(r[x]) + 0.0 for x in xs)
+                if v not in seen:
+                    seen.add(v)
+                    picked.append(v)
+                    if len(picked) == k:
+                        break
+            if len(picked) < k and len(rs) == m:
+                again[f] = k
+            else:
+                out[f] = picked
+        pending = again
+        m *= 4
+    return out
+
+
+def grouped_kmeans(
+    rows: DataFrame,
+    fit_col: str,
+    xs: Sequence[str],
+    order: Sequence[str],
+    ks: Mapping[Hashable, int],
+    max_rounds: int = 20,
+) -> dict[Hashable, GroupFit]:
+    """Fit every fit in ``ks`` (fit key -> k) on its tagged rows.
+
+    ``rows`` holds ``fit_col``, the coordinate columns ``xs`` and the
+    ordering columns ``order`` that define the hash start.
+    """
+    spark = rows.sparkSession
+    fit_type = rows.schema[fit_col].dataType
+    current = hash_starts(rows, fit_col, xs, order, ks)
+    rounds = {f: 0 for f in ks}
+    active = [f for f in ks if current.get(f)]
+    kmax = max((len(v) for v in current.values()), default=0)
+    xcols = [F.col(x) for x in xs]
+    for _ in range(max_rounds):
+        if not active:
+            break
+        cf = _centre_frame(spark, fit_col, fit_type, {f: current[f] for f in active})
+        joined = rows.select(fit_col, *xs).join(F.broadcast(cf), fit_col)
+        near = joined.select(fit_col, *xs, _nearest_of(xcols, F.col("_cs"), kmax).getField("cluster_id").alias("_c"))
+        stats = (
+            near.groupBy(fit_col, "_c")
+            .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(x).cast(SUM_TYPE)).alias(f"_s{i}") for i, x in enumerate(xs)])
+            .collect()
+        )
+        sums: dict[Hashable, dict[int, tuple]] = {}
+        for r in stats:
+            sums.setdefault(r[fit_col], {})[int(r["_c"])] = (int(r["_n"]), [r[f"_s{i}"] for i in range(len(xs))])
+        still = []
+        for f in active:
+            new = []
+            for c, old in enumerate(current[f]):
+                st = sums.get(f, {}).get(c)
+                if st is None:
+                    new.append(old)
+                else:
+                    n, s = st
+                    new.append(tuple(float(v / n) + 0.0 for v in s))
+            rounds[f] += 1
+            if new != current[f]:
+                still.append(f)
+            current[f] = new
+        active = still
+    return {
+        f: GroupFit(Centers(tuple(range(len(current.get(f, [])))), tuple(current.get(f, []))), rounds[f]) for f in ks
+    }
+
+
+def grouped_sizes(
+    rows: DataFrame, fit_col: str, xs: Sequence[str], fits: Mapping[Hashable, Centers]
+) -> dict[Hashable, dict[int, tuple[int, float]]]:
+    """Per fit and centre: rows nearest it and their summed squared distance."""
+    fits = {f: c for f, c in fits.items() if c.k}
+    if not fits:
+        return {}
+    spark = rows.sparkSession
+    cf = _centre_frame(spark, fit_col, rows.schema[fit_col].dataType, {f: list(c.vectors) for f, c in fits.items()})
+    kmax = max(c.k for c in fits.values())
+    near = rows.select(fit_col, *xs).join(F.broadcast(cf), fit_col).select(
+        fit_col, _nearest_of([F.col(x) for x in xs], F.col("_cs"), kmax).alias("_n")
+    )
+    out: dict[Hashable, dict[int, tuple[int, float]]] = {}
+    for r in near.groupBy(fit_col, F.col("_n.cluster_id").alias("_c")).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.sum("_n.distance").alias("_cost")
+    ).collect():
+        out.setdefault(r[fit_col], {})[int(r["_c"])] = (int(r["_cnt"]), float(r["_cost"]))
+    return out
+
+
+# ---------------------------------------------------------------------------
+# Fits of bounded windows inside their own task.
+# ---------------------------------------------------------------------------
+
+# A window with at most this many rows is fitted whole inside one task.  The
+# caller knows every window's row count before tagging rows, and sends larger
+# windows to the distributed rounds above.
+MAX_IN_TASK_ROWS = 1_000_000
+
+
+def _distances(X, C):
+    import numpy as np
+
+    D = np.empty((X.shape[0], C.shape[0]))
+    for c in range(C.shape[0]):
+        d = (X[:, 0] - C[c, 0]) * (X[:, 0] - C[c, 0])
+        for i in range(1, X.shape[1]):
+            d = d + (X[:, i] - C[c, i]) * (X[:, i] - C[c, i])
+        D[:, c] = d
+    return D
+
+
+def lloyd_in_task(X, k: int, max_rounds: int):
+    """Hash-started Lloyd rounds on rows already in hash order.
+
+    Same rules as ``grouped_kmeans``: distances summed coordinate by
+    coordinate, ties to the smallest index, exact (``fsum``) coordinate sums,
+    empty centres kept, stop when nothing moves.
+    """
+    import math
+
+    import numpy as np
+
+    picked, seen = [], set()
+    for row in X:
+        v = tuple(float(x) + 0.0 for x in row)
+        if v not in seen:
+            seen.add(v)
+            picked.append(v)
+            if len(picked) == k:
+                break
+    C = np.array(picked, dtype=float).reshape(len(picked), X.shape[1])
+    rounds = 0
+    for _ in range(max_rounds):
+        if C.shape[0] == 0:
+            break
+        a = _distances(X, C).argmin(axis=1)
+        new = C.copy()
+        for c in range(C.shape[0]):
+            m = a == c
+            n = int(m.sum())
+            if n:
+                new[c] = [math.fsum(X[m, i]) / n + 0.0 for i in range(X.shape[1])]
+        rounds += 1
+        if np.array_equal(new, C):
+            break
+        C = new
+    return C, rounds
+
+
+def nearest_in_task(X, C):
+    return _distances(X, C).argmin(axis=1)
+
+
+FIT_AND_SCORE_SCHEMA = (
+    "kind int, g int, cluster_id int, center array<double>, rounds int, drain_no long, clusters int"
+)
+
+
+def fit_and_score_groups(
+    tagged: DataFrame,
+    xs: Sequence[str],
+    known: Mapping[int, Sequence[Sequence[float]]],
+    k: int,
+    max_rounds: int,
+) -> DataFrame:
+    """Per group ``g``: fit its role-0 rows (or take known centres), then count
+    distinct clusters per drain among its role-1 rows.
+
+    ``tagged`` holds ``g``, ``_role``, ``drain_no``, ``h``, ``line_id`` and the
+    coordinates.  Output rows of kind 0 carry fitted centres, rows of kind 1
+    carry per-drain cluster counts.  Each group is one bounded window plus the
+    drains it scores, so it fits in one task.
+    """
+    known = {int(g): [list(map(float, c)) for c in cs] for g, cs in known.items()}
+    xs = list(xs)
+
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        g = int(pdf["g"].iloc[0])
+        fit_rows = pdf[pdf["_role"] == 0]
+        out = []
+        if len(fit_rows):
+            fit_rows = fit_rows.sort_values(["h", "line_id"], kind="mergesort")
+            C, rounds = lloyd_in_task(fit_rows[xs].to_numpy(dtype=float), k, max_rounds)
+            for c in range(C.shape[0]):
+                out.append((0, g, c, [float(v) for v in C[c]], rounds, None, None))
+        else:
+            C = np.array(known.get(g, []), dtype=float).reshape(-1, len(xs))
+        score = pdf[pdf["_role"] == 1]
+        if len(score) and C.shape[0]:
+            ids = nearest_in_task(score[xs].to_numpy(dtype=float), C)
+            counts = pd.DataFrame({"d": score["drain_no"].to_numpy(), "c": ids}).groupby("d")["c"].nunique()
+            for d, n in counts.items():
+                out.append((1, g, None, None, None, int(d), int(n)))
+        return pd.DataFrame(out, columns=["kind", "g", "cluster_id", "center", "rounds", "drain_no", "clusters"])
+
+    return tagged.groupBy("g").applyInPandas(run, FIT_AND_SCORE_SCHEMA)

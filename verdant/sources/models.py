@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdant.sources.local import local_frame
+
 # Upper bound on the rows of a model table brought to the driver.  A k-means
 # model has k centres and one scaler row per feature, so real models stay
 # far below it; anything larger is not a model and is refused.
@@ -123,7 +125,7 @@ def scaler_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
         for m in models
         for i, (f, mu, sd) in enumerate(zip(m.scaler.features, m.scaler.means, m.scaler.stds))
     ]
-    return spark.createDataFrame(rows, SCALER_SCHEMA)
+    return local_frame(spark, rows, SCALER_SCHEMA)
 
 
 def centers_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
@@ -132,7 +134,7 @@ def centers_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
         for m in models
         for cid, vec in zip(m.centers.ids, m.centers.vectors)
     ]
-    return spark.createDataFrame(rows, CENTERS_SCHEMA)
+    return local_frame(spark, rows, CENTERS_SCHEMA)
 
 
 def save_models(spark: SparkSession, path: str, models: Sequence[Model] | Mapping[int, Model]) -> None:
