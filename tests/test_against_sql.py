@@ -19,6 +19,7 @@ CASES = [
     (feeds.reject_reason_summary, feeds.OUTCOMES_PER_FEED_SQL),
     (stream_feeds.stream_rejects_by_batch, feeds.OUTCOMES_PER_DRAIN_SQL),
     (feeds.late_line_report, feeds.LATE_DELIVERIES_SQL),
+    (feeds.feed_health_by_feed, feeds.FEED_HEALTH_SQL),
     (feeds.feed_activity_hourly, feeds.HOURLY_TRAFFIC_SQL),
     (feeds.drain_summary, feeds.DRAIN_SIZES_SQL),
     (stream_feeds.dedupe_deliveries, feeds.FIRST_DELIVERIES_SQL),

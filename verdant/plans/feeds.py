@@ -60,11 +60,16 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_seconds() -> F.Column:
+    """Seconds from the producer's send time to arrival; null without a send time."""
+    received = F.unix_micros(F.col("received_at").cast("timestamp"))
+    return (received - F.unix_micros(F.col("sent_at").cast("timestamp"))) / F.lit(1e6)
+
+
 def late_line_report(spark: SparkSession, data_dir: str, late_after_s: float = 60.0) -> DataFrame:
     """Per feed: deliveries, timed ones, late ones (over a minute) and the largest delay."""
     rows = feed_lines(spark, data_dir).select("feed_id", "sent_at", "received_at")
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) / F.lit(1e6)
-    staged = rows.select("feed_id", delay.alias("delay"))
+    staged = rows.select("feed_id", delay_seconds().alias("delay"))
     agg = staged.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count("delay").alias("timed"),
@@ -81,6 +86,65 @@ def late_line_report(spark: SparkSession, data_dir: str, late_after_s: float = 6
     )
 
 
+def feed_health_by_feed(spark: SparkSession, data_dir: str, late_after_s: float = 60.0) -> DataFrame:
+    """Per feed over the whole run: volume, valid share, late and repeated deliveries.
+
+    Deliveries are first reduced per (feed, line): copies, valid copies,
+    timed and late copies, arrival span.  That level is keyed by line, so the
+    busiest feed is spread over every reducer; the second level sums a few
+    counters per line into one row per feed.  A repeated delivery is any copy
+    of a line after its first.  Every registered feed is listed, silent ones
+    with zero deliveries; deliveries from a feed id missing from the registry
+    (or with no feed id) keep their own row with no name.
+    """
+    o = F.col("outcome")
+    rows = outcomes(spark, data_dir).select("feed_id", "line_id", "received_at", "outcome", delay_seconds().alias("delay"))
+    per_line = rows.groupBy("feed_id", "line_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(o == "valid").alias("valid"),
+        F.count("delay").alias("timed"),
+        F.count_if(F.col("delay") > late_after_s).alias("late"),
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+    )
+    known = F.col("line_id").isNotNull()
+    per_feed = per_line.groupBy("feed_id").agg(
+        F.sum("copies").alias("deliveries"),
+        F.count("line_id").alias("lines"),
+        F.sum(F.when(known, F.col("copies") - 1).otherwise(0)).alias("repeated_deliveries"),
+        F.sum("valid").alias("valid_deliveries"),
+        F.sum("timed").alias("timed"),
+        F.sum("late").alias("late"),
+        F.min("first").alias("first_received"),
+        F.max("last").alias("last_received"),
+    )
+    # Both sides hold one row per feed, so this outer join moves only a few rows.
+    registry = read_table(spark, data_dir, "feeds").select(F.col("feed_id").alias("_fid"), "feed_name")
+    joined = per_feed.join(registry, per_feed["feed_id"] == registry["_fid"], "full")
+    counts = ("deliveries", "lines", "repeated_deliveries", "valid_deliveries", "timed", "late")
+    zeroed = joined.select(
+        F.coalesce("feed_id", "_fid").alias("feed_id"),
+        "feed_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        "first_received",
+        "last_received",
+    )
+    return zeroed.select(
+        "feed_id",
+        "feed_name",
+        "deliveries",
+        "lines",
+        "repeated_deliveries",
+        "valid_deliveries",
+        F.when(F.col("deliveries") > 0, F.col("valid_deliveries") / F.col("deliveries")).alias("valid_share"),
+        "timed",
+        "late",
+        F.when(F.col("timed") > 0, F.col("late") / F.col("timed")).alias("late_share"),
+        "first_received",
+        "last_received",
+    )
+
+
 def feed_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, valid, rejected and dropped lines per feed and arrival hour."""
     o = F.col("outcome")
@@ -187,6 +251,35 @@ SELECT feed_id, count(*) AS deliveries, count(delay) AS timed, count(*) FILTER (
        CASE WHEN count(delay) > 0 THEN (count(*) FILTER (WHERE delay > 60)) / count(delay) END AS late_share
 FROM d GROUP BY feed_id"""
 
+FEED_HEALTH_SQL = f"""WITH {CLASSIFIED_LINES_SQL},
+per_line AS (
+  SELECT feed_id, line_id, count(*) AS copies, count(*) FILTER (WHERE outcome = 'valid') AS valid,
+         count(received_at - sent_at) AS timed,
+         count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 > 60) AS late,
+         min(received_at) AS first, max(received_at) AS last
+  FROM classified GROUP BY feed_id, line_id
+),
+per_feed AS (
+  SELECT feed_id, sum(copies) AS deliveries, count(line_id) AS lines,
+         sum(CASE WHEN line_id IS NOT NULL THEN copies - 1 ELSE 0 END) AS repeated_deliveries,
+         sum(valid) AS valid_deliveries, sum(timed) AS timed, sum(late) AS late,
+         min(first) AS first_received, max(last) AS last_received
+  FROM per_line GROUP BY feed_id
+),
+joined AS (
+  SELECT coalesce(p.feed_id, f.feed_id) AS feed_id, f.feed_name,
+         CAST(coalesce(deliveries, 0) AS BIGINT) AS deliveries, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+         CAST(coalesce(repeated_deliveries, 0) AS BIGINT) AS repeated_deliveries,
+         CAST(coalesce(valid_deliveries, 0) AS BIGINT) AS valid_deliveries,
+         CAST(coalesce(timed, 0) AS BIGINT) AS timed, CAST(coalesce(late, 0) AS BIGINT) AS late,
+         first_received, last_received
+  FROM per_feed p FULL JOIN feeds f ON p.feed_id = f.feed_id
+)
+SELECT feed_id, feed_name, deliveries, lines, repeated_deliveries, valid_deliveries,
+       CASE WHEN deliveries > 0 THEN valid_deliveries / deliveries END AS valid_share,
+       timed, late, CASE WHEN timed > 0 THEN late / timed END AS late_share, first_received, last_received
+FROM joined"""
+
 HOURLY_TRAFFIC_SQL = f"""WITH {CLASSIFIED_LINES_SQL}
 SELECT feed_id, date_trunc('hour', received_at) AS hour, count(*) AS deliveries,
        count(*) FILTER (WHERE outcome = 'valid') AS valid,
