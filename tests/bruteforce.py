@@ -107,7 +107,9 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
 
     ``records`` holds the valid streamed records (line_id, drain_no and the
     features).  Returns drain_no, model_version, rows, clusters, wait, refit,
-    window_rows, window_silhouette, new_version.
+    window_rows, window_silhouette, new_version; ``attrs["window_scores"]``
+    holds each refit's window cost, clusters and silhouette under the
+    outgoing and the refitted centres.
     """
     mean, std = scaler(data_dir)
     C = centres(data_dir)
@@ -116,7 +118,7 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
     drain_of = records["drain_no"].to_numpy()
     version, next_version, counter = 0, 1, 0
     buffer: list[np.ndarray] = []
-    out = []
+    out, scores = [], []
     for d in sorted(set(drain_of.tolist())):
         idx = np.nonzero(drain_of == d)[0]
         clusters = len(np.unique(nearest(X_all[idx], C)))
@@ -125,9 +127,16 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
         counter += 1
         if counter >= every:
             b = np.concatenate(buffer)
-            sil = silhouette(X_all[b], nearest(X_all[b], C))
+            before = nearest(X_all[b], C)
+            sil = silhouette(X_all[b], before)
+            cost_before = float(((X_all[b] - C[before]) ** 2).sum())
             order = b[hash_order(keys[b])]
             C = lloyd(X_all[order])
+            after = nearest(X_all[b], C)
+            scores.append(
+                (next_version, d, version, len(b), cost_before, float(((X_all[b] - C[after]) ** 2).sum()),
+                 len(np.unique(before)), len(np.unique(after)), sil, silhouette(X_all[b], after))
+            )
             out.append((d, version, len(idx), clusters, wait, True, len(b), sil, next_version))
             version, next_version = next_version, next_version + 1
             if not wait:
@@ -136,7 +145,13 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
                     buffer = []
         else:
             out.append((d, version, len(idx), clusters, wait, False, None, None, None))
-    return pd.DataFrame(
+    trace = pd.DataFrame(
         out,
         columns=["drain_no", "model_version", "rows", "clusters", "wait", "refit", "window_rows", "window_silhouette", "new_version"],
     )
+    trace.attrs["window_scores"] = pd.DataFrame(
+        scores,
+        columns=["new_version", "drain_no", "model_version", "window_rows", "cost_before", "cost_after",
+                 "clusters_before", "clusters_after", "silhouette_before", "silhouette_after"],
+    )
+    return trace

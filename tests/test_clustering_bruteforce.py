@@ -87,3 +87,23 @@ def test_online_loop_restart_gives_same_rows(spark, small):
     got = online.trace_table(spark, run).collect()
     records = stream_feeds.ingest_feed_records(spark, small).toPandas()
     _compare_trace(got, bf.online_trace(records, small))
+
+
+def _close(got, want) -> bool:
+    if want is None or (isinstance(want, float) and math.isnan(want)):
+        return got is None
+    return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_refit_window_scores(spark, small):
+    records = stream_feeds.ingest_feed_records(spark, small).toPandas()
+    want = bf.online_trace(records, small).attrs["window_scores"]
+    got = {r["new_version"]: r for r in online.online_refit_window_scores(spark, small).collect()}
+    assert len(got) == len(want) > 0
+    for w in want.itertuples(index=False):
+        g = got[w.new_version]
+        for col in ("drain_no", "model_version", "window_rows", "clusters_before", "clusters_after"):
+            assert g[col] == getattr(w, col), (w.new_version, col)
+        for col in ("cost_before", "cost_after", "silhouette_before", "silhouette_after"):
+            assert _close(g[col], getattr(w, col)), (w.new_version, col)
+        assert g["cost_improved"] == (w.cost_after <= w.cost_before)
