@@ -26,7 +26,7 @@ from verdant.operators.clustering import score_by_version, score_records
 from verdant.operators.ingest import classify_lines, rejected_lines, valid_records
 from verdant.plans.tables import given_models
 from verdant.session import fresh_dir, read_table
-from verdant.sources.models import Model, models_from_tables, trained_at_from_table
+from verdant.sources.models import Centers, Model, models_from_tables, trained_at_from_table
 from verdant.streaming.feeds import RECORD_KEYS, dedupe_stream, feed_stream, read_deduped
 from verdant.streaming.runner import read_output, run_until_caught_up, write_batch
 
@@ -130,6 +130,49 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, out, "metrics", BATCH_METRICS_SCHEMA).drop("batch_id")
 
 
+def cluster_drift(pred: DataFrame, centers: Centers, by: str = "drain_no") -> DataFrame:
+    """Per (``by``, cluster): how far the rows assigned to a centre sit from it.
+
+    ``drift`` is the Euclidean distance between the mean of the cluster's
+    rows and its centre, and ``mean_sq_distance`` the mean squared distance
+    of those rows to the centre.  A centre whose rows drift away is a reason
+    to refit on evidence rather than on a fixed count of drains.  The k
+    centres are a literal map inside the projection (no join), and the
+    aggregation is keyed by (drain, cluster), so partial aggregation absorbs
+    any hot drain before the shuffle.
+    """
+    dim = len(centers.vectors[0]) if centers.k else 0
+    lookup = F.create_map(
+        *[x for cid, v in zip(centers.ids, centers.vectors) for x in (F.lit(cid), F.array(*[F.lit(float(c)) for c in v]))]
+    )
+    centre = lookup[F.col("cluster_id")]
+    xs = [F.col("scaled").getItem(i) for i in range(dim)]
+    sq = sum(((x - centre.getItem(i)) * (x - centre.getItem(i)) for i, x in enumerate(xs)), F.lit(0.0))
+    per = pred.where(F.col("cluster_id").isNotNull()).groupBy(by, "cluster_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.first("model_version").alias("model_version"),
+        *[F.avg(x).alias(f"_m{i}") for i, x in enumerate(xs)],
+        F.avg(sq).alias("mean_sq_distance"),
+    )
+    means = [F.col(f"_m{i}") for i in range(dim)]
+    gap = sum(((m - centre.getItem(i)) * (m - centre.getItem(i)) for i, m in enumerate(means)), F.lit(0.0))
+    return per.select(
+        by,
+        "model_version",
+        F.col("cluster_id").cast("int").alias("cluster_id"),
+        F.col("rows").cast("long").alias("rows"),
+        F.array(*means).alias("mean"),
+        F.sqrt(gap).alias("drift"),
+        "mean_sq_distance",
+    )
+
+
+def cluster_drift_by_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drain and cluster of the offline model: the streamed rows' drift from their centre."""
+    model = given_models(spark, data_dir)[0]
+    return cluster_drift(_stream_predictions(spark, data_dir), model.centers)
+
+
 def _stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fixed_model_predictions(spark, data_dir)
     return read_output(spark, out, "predictions", PREDICTION_SCHEMA)
