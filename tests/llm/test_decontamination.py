@@ -7,7 +7,7 @@ import pytest
 from texts import documents
 
 from verdant.llm import decontamination
-from verdant.llm.decontamination import benchmark_matches
+from verdant.llm.decontamination import benchmark_matches, remove_contaminated
 
 WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
 
@@ -44,6 +44,8 @@ def test_equals_comparing_every_window(spark, monkeypatch, block_bytes):
     benchmark = spark.createDataFrame([(*x, "z") for x in items], "item_id long, text string, doc_id string")
     rows = benchmark_matches(documents(spark, texts), benchmark).collect()
     assert len(rows) == len(texts)
+    clean = remove_contaminated(documents(spark, texts), benchmark)
+    assert sorted(str(row.doc_id) for row in clean.collect()) == sorted(str(row.doc_id) for row in rows if not row.matches)
     found = {row.doc_id: row for row in rows}
     for i, text in texts:
         row = found[i]

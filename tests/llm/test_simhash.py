@@ -97,5 +97,8 @@ def test_odd_rows(spark):
     assert {(4, 2), (2, 2), (3, 3), (5, 3), (None, 2), (7, 7)} <= found
     kept = keep_first_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {2, 3, 7, None} <= {r.doc_id for r in kept.collect()} <= {2, 3, 7, 9, None}
+    ids = [r.doc_id for r in kept.collect()]
+    assert {2, 3, 7, None} <= set(ids) <= {2, 3, 7, 9, None} and len(ids) == len(set(ids))
+    twice = documents(spark, [(1, "a b c"), (1, "a b c"), (1, None), (2, "a b c")])
+    assert sorted((r.doc_id, r.text or "") for r in keep_first_of_each_group(twice).collect()) == [(1, ""), (1, "a b c")]
     assert near_duplicates(documents(spark, {})).collect() == []

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,16 +117,17 @@ def _runs(start: np.ndarray, end: np.ndarray) -> list[dict]:
 RESULT = "n_words long, matches array<struct<start: long, end: long>>, items array<string>"
 
 
-def _search(passages: Callable[[], Passages], is_last: bool) -> Callable:
+def _search(sent: Broadcast, is_last: bool) -> Callable:
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = sent.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
             matches, items = batch.column("matches").to_pylist(), batch.column("items").to_pylist()
             sizes = np.zeros(len(texts), dtype=np.int64)
             for first, part in batches_of_texts(texts, SHARD_CHARS):
-                text, passage, start, end = find_passages(part, passages())
+                text, passage, start, end = find_passages(part, passages)
                 begin = np.searchsorted(text, np.arange(len(part) + 1))
                 sizes[first : first + len(part)] = np.diff(begin)
                 order = np.argsort(text[start], kind="stable")
@@ -134,7 +137,7 @@ def _search(passages: Callable[[], Passages], is_last: bool) -> Callable:
                     earlier = [np.array([x[key] for x in old], dtype=np.int64) for key in ("start", "end")]
                     own_spans = [np.r_[a, b[own] - begin[i]] for a, b in zip(earlier, (start, end))]
                     matches[first + i] = _runs(*own_spans)
-                    names = {passages().item_ids[x] for x in np.unique(passages().item[passage[own]])}
+                    names = {passages.item_ids[x] for x in np.unique(passages.item[passage[own]])}
                     items[first + i] = sorted(names.union(items[first + i]))
             kept = pa.nulls(len(texts), pa.string()) if is_last else batch.column("text")
             found = [pa.array(sizes), pa.array(matches, spans), pa.array(items, pa.list_(pa.string()))]
@@ -144,6 +147,18 @@ def _search(passages: Callable[[], Passages], is_last: bool) -> Callable:
     return search
 
 
+def _sent_in_blocks(benchmark: DataFrame, window: int) -> list[Broadcast]:
+    """The passages of the benchmark, cut into parts that a task can hold whatever its size."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), text_or_empty())
+    n = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
+    sent = []
+    for i in range(n):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i).collect()
+        passages = benchmark_passages([row.item_id for row in rows], [row.text for row in rows], window)
+        sent.append(benchmark.sparkSession.sparkContext.broadcast(passages))
+    return sent
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Where each whole text repeats ``window`` words in a row of a benchmark item.
 
@@ -156,24 +171,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     benchmark there, so no text is shuffled.  The benchmark travels to the tasks
     in blocks of bounded size, one pass each.
     """
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), text_or_empty())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // BLOCK_BYTES) + 1
+    blocks = _sent_in_blocks(benchmark, window)
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select(
         "doc_id", text_or_empty(), F.expr("array()").cast("array<struct<start: long, end: long>>").alias("matches"),
         F.expr("array()").cast("array<string>").alias("items"),
     )
-    for i in range(blocks):
-        own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
-        rows = own.collect()
-        passages = benchmark_passages([row.item_id for row in rows], [row.text for row in rows], window)
-        sent = docs.sparkSession.sparkContext.broadcast(passages)
-        search = _search(lambda sent=sent: sent.value, i == blocks - 1)
+    for i, sent in enumerate(blocks):
+        search = _search(sent, is_last=i == len(blocks) - 1)
         found = found.mapInArrow(search, f"doc_id {kind}, text string, {RESULT}")
     return found.drop("text")
 
 
+def _is_clean(sent: Broadcast) -> Callable:
+    @F.pandas_udf("boolean")
+    def is_clean(texts: pd.Series) -> pd.Series:
+        clean = np.ones(len(texts), dtype=bool)
+        for first, part in batches_of_texts(texts.tolist(), SHARD_CHARS):
+            text, _, start, _ = find_passages(part, sent.value)
+            clean[first + text[start]] = False
+        return pd.Series(clean)
+
+    return is_clean
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all columns, that repeat no passage of the benchmark."""
+    for sent in _sent_in_blocks(benchmark, window):
+        docs = docs.where(_is_clean(sent)(text_or_empty()))
+    return docs
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many of them repeat a benchmark, and which items they come from."""
     found = benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

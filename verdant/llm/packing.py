@@ -130,8 +130,7 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("within", F.row_number().over(within) - 1)
         .join(bases, ["part", "length"])
-        .withColumn("place", F.col("base") + F.col("within"))
-        .drop("part", "row", "base", "within")
+        .select("row", "length", (F.col("base") + F.col("within")).alias("place"))
     )
 
 
@@ -165,15 +164,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             slot = np.searchsorted(keys, length * 2**48 + number, side="right") - 1
             _, start, each, sequence, offset = table[:, slot]
             turn, nth = np.divmod(number - start, each)
-            found = [pa.array(sequence + turn), pa.array(offset + nth * length)]
-            kept = [x for x in batch.schema.names if x != "place"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in kept), *found], [*kept, "sequence_id", "offset"]
-            )
-
-    numbered = _numbered(pieces)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != "place")
-    return numbered.mapInArrow(place, f"{kept}, sequence_id long, offset long")
+            found = [batch.column("row"), pa.array(sequence + turn), pa.array(offset + nth * length)]
+            yield pa.RecordBatch.from_arrays(found, ["row", "sequence_id", "offset"])
+
+    # Only numbers went through the steps above; the other columns of a piece move once, to meet its place.
+    places = _numbered(pieces.select("part", "row", "length"))
+    places = places.mapInArrow(place, "row long, sequence_id long, offset long")
+    return pieces.drop("part").join(places, "row").drop("row")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -160,7 +160,13 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_first_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay, and so does one of several rows with that id.
+    Of rows that repeat both that id and its text, one stays.  Rows without
+    ``doc_id`` all stay.
     """
-    groups = near_duplicates(docs).select("doc_id", "component_id").where("doc_id != component_id").distinct()
-    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    groups = stored(near_duplicates(docs).where("doc_id IS NOT NULL"), "near-duplicates")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = groups.groupBy("doc_id", "bits").count().where("count > 1").select("doc_id").distinct()
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
