@@ -62,8 +62,8 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_seconds() -> F.Column:
     """Seconds from the producer's send time to arrival; null without a send time."""
-    received = F.unix_micros(F.col("received_at").cast("timestamp"))
-    return (received - F.unix_micros(F.col("sent_at").cast("timestamp"))) / F.lit(1e6)
+    # Both are wall-clock times without a zone; no cast to an instant, which would depend on the session's zone.
+    return F.expr("CAST(CAST(received_at - sent_at AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
 
 
 def late_line_report(spark: SparkSession, data_dir: str, late_after_s: float = 60.0) -> DataFrame:
@@ -148,8 +148,9 @@ def feed_health_by_feed(spark: SparkSession, data_dir: str, late_after_s: float
 def feed_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, valid, rejected and dropped lines per feed and arrival hour."""
     o = F.col("outcome")
+    since_hour = F.expr("make_dt_interval(0, 0, minute(received_at), extract(SECOND FROM received_at))")
     rows = outcomes(spark, data_dir).select(
-        "feed_id", F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour"), "outcome"
+        "feed_id", (F.col("received_at") - since_hour).alias("hour"), "outcome"
     )
     agg = rows.groupBy("feed_id", "hour").agg(
         F.count(F.lit(1)).alias("deliveries"),

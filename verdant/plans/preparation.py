@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdant.operators import features as fx
 from verdant.operators.sampling import shuffle_positions, split_exact
@@ -89,6 +90,11 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     value, so the result has the stored table's types.
     """
     raw = read_csv(spark, path)
+    # Text that looks like numbers or dates ("007") would not survive a cast there and back.
+    texts = {f.name for f in SPECIMEN_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+    if any(raw.schema[name].dataType != T.StringType() for name in texts):
+        as_text = [T.StructField(f.name, T.StringType() if f.name in texts else f.dataType) for f in raw.schema]
+        raw = read_csv(spark, path, T.StructType(as_text))
     cols = []
     for f in SPECIMEN_SCHEMA.fields:
         c = F.col(f"`{f.name}`")

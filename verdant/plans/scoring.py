@@ -189,7 +189,10 @@ def label_metrics_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.purity(_versions_ct(spark, data_dir), by=["model_version"])
+    """Share of labelled specimens in a cluster with their own label, for every model version, also one without any."""
+    found = ev.purity(_versions_ct(spark, data_dir), by=["model_version"])
+    versions = read_table(spark, data_dir, "model_centers").select("model_version").distinct()
+    return versions.join(found, "model_version", "left").fillna(0, ["n", "matched", "purity"])
 
 
 def per_label_report(spark: SparkSession, data_dir: str) -> DataFrame:

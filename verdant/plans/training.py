@@ -169,6 +169,8 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         LABEL, "scaled", nearest(xs, model.centers.ids, model.centers.vectors).getField("cluster_id").alias("cluster_id")
     ).withColumn("_g", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
     q = ev.group_quality(scored, ["_g"], with_index=False)
+    # One row, also where nothing on the stream side can be scored.
+    q = spark.range(1).select(F.lit(0).alias("_g")).join(q, "_g", "left").fillna(0, ["rows", "clusters"])
     return q.select(F.col("rows").cast("long").alias("n"), "clusters", "silhouette", "accuracy", "weighted_f1")
 
 

@@ -21,7 +21,6 @@ from verdant.schema import FEED_LINE_SCHEMA, RECORD_SCHEMA
 from verdant.session import fresh_dir
 from verdant.streaming.runner import line_stream, merge_streams, read_output, run_until_caught_up, write_batch
 
-FEED_TABLE_GLOB = "feed_lines.parquet"
 RECORD_KEYS = ("line_id", "feed_id", "drain_no")
 
 RECORDS_SCHEMA = T.StructType(
@@ -47,8 +46,12 @@ OUTCOME_COUNTS_SCHEMA = T.StructType(
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored deliveries of a data folder, read as a stream."""
-    return line_stream(spark, data_dir, FEED_TABLE_GLOB)
+    """The stored deliveries of a data folder, read as a stream.
+
+    The table may be one file or a folder of part files.  The file source takes
+    a single file only through a pattern, so the name is written as one.
+    """
+    return line_stream(spark, f"{data_dir.rstrip('/')}/feed_lines.parque[t]")
 
 
 def ingest_stream(stream: DataFrame, out_dir: str) -> None:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.schema import FEED_LINE_SCHEMA
@@ -23,19 +22,15 @@ BatchHandler = Callable[[DataFrame, int], None]
 def line_stream(
     spark: SparkSession,
     path: str,
-    glob: str | None = None,
     schema: T.StructType = FEED_LINE_SCHEMA,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of delivered lines from Parquet files under ``path``.
 
-    ``glob`` restricts the files taken from the folder (the file source
-    reads folders, not single files).  ``max_files_per_trigger`` bounds the
+    ``path`` is a folder or a pattern.  ``max_files_per_trigger`` bounds the
     size of a micro-batch for backpressure.
     """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
@@ -82,11 +77,3 @@ def read_output(spark: SparkSession, root: str, table: str, schema: T.StructType
     """All micro-batches of an output table, with their ``batch_id``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
     return spark.read.schema(full).parquet(f"{root}/{table}")
-
-
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
-def constant_columns(df: DataFrame, **values) -> DataFrame:
-    return df.select("*", *[F.lit(v).alias(k) for k, v in values.items()])

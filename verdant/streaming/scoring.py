@@ -85,13 +85,39 @@ def drain_metrics(pred: DataFrame) -> DataFrame:
 
 
 def _validate(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Classify a micro-batch, quarantine its rejects and return its persisted valid records."""
-    classified = classify_lines(batch)
-    valid = valid_records(classified, RECORD_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    write_batch(rejected_lines(classified, RECORD_KEYS), out_dir, "quarantine", batch_id, ["drain_no"])
+    """Classify a micro-batch, quarantine its rejects and return its persisted valid records.
+
+    The classified lines are persisted before any filter, so each line is parsed
+    once instead of again in the condition.
+    """
+    classified = classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(rejected_lines(classified, RECORD_KEYS), out_dir, "quarantine", batch_id, ["drain_no"])
+        valid = valid_records(classified, RECORD_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+        valid.count()
+    finally:
+        classified.unpersist()
     return valid
 
 
+def _write_drain_metrics(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Write the metrics of every drain that has rows in this micro-batch.
+
+    A drain can be spread over several micro-batches, so its metrics are
+    computed from all predictions stored so far.
+    """
+    stored = read_output(spark, out_dir, "predictions", PREDICTION_SCHEMA).where(F.col("batch_id") <= batch_id)
+    touched = stored.where(F.col("batch_id") == batch_id).select("drain_no").distinct()
+    write_batch(drain_metrics(stored.join(touched, "drain_no", "left_semi")), out_dir, "metrics", batch_id, ["drain_no"])
+
+
+def latest_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per drain: the metrics written by the last micro-batch that brought rows of it."""
+    rows = read_output(spark, out_dir, "metrics", BATCH_METRICS_SCHEMA)
+    last = rows.groupBy("drain_no").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["drain_no", "batch_id"], "left_semi").drop("batch_id")
+
+
 def score_stream(stream: DataFrame, model: Model, out_dir: str, with_metrics: bool = False) -> None:
     """Score every valid record of a delivery stream with one fixed model."""
 
@@ -102,7 +128,7 @@ def score_stream(stream: DataFrame, model: Model, out_dir: str, with_metrics: bo
             try:
                 write_batch(pred, out_dir, "predictions", batch_id, ["drain_no"])
                 if with_metrics:
-                    write_batch(drain_metrics(pred), out_dir, "metrics", batch_id, ["drain_no"])
+                    _write_drain_metrics(batch.sparkSession, out_dir, batch_id)
             finally:
                 pred.unpersist()
         finally:
@@ -127,7 +153,7 @@ def stream_score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drain quality under the offline model, written by the stream per micro-batch."""
     out = fixed_model_predictions(spark, data_dir, with_metrics=True)
-    return read_output(spark, out, "metrics", BATCH_METRICS_SCHEMA).drop("batch_id")
+    return latest_metrics(spark, out)
 
 
 def cluster_drift(pred: DataFrame, centers: Centers, by: str = "drain_no") -> DataFrame:
