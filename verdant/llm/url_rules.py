@@ -62,7 +62,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     by level, a segment keeps its own branch if at least a twentieth of the urls
     at that node take it, and shares the wildcard branch otherwise.
     """
-    tree = shapes.withColumn("template", F.lit(""))
+    tree = stored(shapes.withColumn("template", F.lit("")), "url-templates")
     for level in range(LEVELS):
         tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         node = ["host", "template"]
@@ -71,7 +71,9 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         common = branches.join(totals, node).where(F.col("taken") >= LEAST_SHARE * F.col("total"))
         tree = tree.join(common.select(*node, "segment", F.lit(True).alias("is_common")), [*node, "segment"], "left")
         own = F.when((F.col("segment") == "") | F.col("is_common"), F.col("segment")).otherwise(WILDCARD)
+        # Each level reads the one above three times, so it is written instead of planned anew.
         tree = tree.withColumn("template", F.concat("template", F.lit("/"), own)).drop("segment", "is_common")
+        tree = stored(tree, "url-templates")
     return tree
 
 
@@ -84,7 +86,7 @@ def judged_templates(shapes: DataFrame) -> DataFrame:
     that differs stands alone.  The share is smoothed by the rate of all labels,
     so a branch with few labels is not rejected for them.
     """
-    tree = stored(path_templates(shapes), "url-templates")
+    tree = path_templates(shapes)
     sums = [F.sum(x).alias(x) for x in ("labelled", "bad")]
     branches = tree.groupBy("host", "template").agg(*sums)
     hosts = branches.groupBy("host").agg(F.sum("labelled").alias("in_host"), F.sum("bad").alias("bad_in_host"))
