@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,16 @@ from verdant.llm.tables import text_or_empty
 
 # Characters of text whose words are held at a time, and characters of words remembered per worker.
 SLICE_CHARS = 2_000_000
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 6_000_000
 
-# A space next to other white space is part of a white-space run, not the start of a word.
-_LOOSE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
+# White space next to other white space is part of a run, not the start of a word.
+_LOOSE_SPACE = re.compile(r"[ \n](?:(?=\s)|(?<=\s[ \n]))")
 _WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+# Byte-level vocabularies write each byte as a printable character: its own if it has one, else one from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _PRINTABLE)}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
@@ -35,10 +41,10 @@ def read_tokenizer(path: str) -> str:
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer.
 
-    Such a tokenizer starts a new word at every single space between two
-    characters that are not white space, and merges never cross words.  So the
-    ids of a text are the ids of its words in a row, and each distinct word
-    needs the tokenizer once.
+    Such a tokenizer starts a new word at every single space or line break
+    between two characters that are not white space, and merges never cross
+    words.  So the ids of a text are the ids of its words in a row, and each
+    distinct word needs the tokenizer once.
     """
 
     def __init__(self, definition: str):
@@ -47,12 +53,14 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._merge = self._tokenizer.model.tokenize
+        self._marks = {mark: self._ids([mark])[0] for mark in ".,"}
         self._known: dict[str, bytes] = {}
         self._chars = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of each text, as unsigned 32-bit integers."""
@@ -69,17 +77,40 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = []
         for text in texts:
-            loose = text[:1] == " " or text[-1:] == " " or _LOOSE_SPACE.search(text)
-            split.append(_WORD_SPACE.split(text) if loose else text.split(" "))
+            loose = text[:1].isspace() or text[-1:].isspace() or _LOOSE_SPACE.search(text)
+            split.append(_WORD_SPACE.split(text) if loose else text.replace("\n", " \n").split(" "))
+        heads = self._ids([words[0] for words in split])
         if self._chars > REMEMBERED_CHARS:
             self._known, self._chars = {}, 0
-        known = self._known
-        new = list({word for words in split for word in words[1:] if word not in known})
-        known.update(zip(new, self._ids([f" {word}" for word in new])))
-        self._chars += sum(map(len, new))
-        heads = self._ids([words[0] for words in split])
+        self._learn(set().union(*(words[1:] for words in split)).difference(self._known))
+        ids_of = self._known.__getitem__
         for head, words in zip(heads, split):
-            yield np.frombuffer(head + b"".join([known[word] for word in words[1:]]), dtype="<u4")
+            yield np.frombuffer(head + b"".join(map(ids_of, words[1:])), dtype="<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words, each with the space before it; a line break stands for itself."""
+        known, others = self._known, []
+        for word in words:
+            # A full stop or comma after a letter is a word of its own.
+            mark = self._marks.get(word[-1]) if word[-2:-1].isalpha() else None
+            stem = word[:-1] if mark else word
+            if stem.isalpha():
+                ids = known.get(stem)
+                if ids is None:
+                    letters = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_HIDDEN)
+                    ids = array("I", [x.id for x in self._merge("\u0120" + letters)]).tobytes()
+                    known[stem] = ids
+                known[word] = ids + mark if mark else ids
+            else:
+                others.append(word)
+        known.update(zip(others, self._ids([x if x[0] == "\n" else f" {x}" for x in others])))
+        self._chars += sum(map(len, words))
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a worker, so that words stay known."""
+    return TextEncoder(definition)
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -93,7 +124,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             texts = (x.as_py() for x in batch.column("text"))
             ids = pa.array([x.tobytes() + end for x in encoder.encode(texts)], pa.binary())
