@@ -85,6 +85,8 @@ def test_online_loop_restart_gives_same_rows(spark, small):
         online.run_service(spark, stream_feeds.feed_stream(spark, small), base, out_dir, fail_after_commits=3)
     run = online.run_service(spark, stream_feeds.feed_stream(spark, small), base, out_dir)
     got = online.trace_table(spark, run).collect()
+    saved = spark.read.parquet(f"{out_dir}/models/centers").select("model_version").distinct().collect()
+    assert {row.model_version for row in saved} == {row.new_version for row in got if row.new_version is not None}
     records = stream_feeds.ingest_feed_records(spark, small).toPandas()
     _compare_trace(got, bf.online_trace(records, small))
 
