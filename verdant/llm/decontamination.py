@@ -44,20 +44,22 @@ def benchmark_passages(item_ids: list[str], texts: list[str], window: int = WIND
     return Passages(padded[start[:, None] + np.arange(window)], np.minimum(sizes, window)[of], of, item_ids)
 
 
-def suffix_array(ranks: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``ranks``, ordered by their first ``depth`` numbers at least.
+def suffix_array(ranks: np.ndarray, depth: int, known: int = 1) -> np.ndarray:
+    """Starts of all suffixes of a text, ordered by their first ``depth`` symbols at least.
 
-    The order by 1, 2, 4, ... numbers gives the order by twice as many: compare
-    the rank of the first half, then that of the second.
+    ``ranks`` orders them by their first ``known`` symbols.  Each order gives
+    that by twice as many: compare the rank of the first half, then that of the
+    second.
     """
-    known = 1
     while True:
         second = np.r_[ranks[known:] + 1, np.zeros(min(known, len(ranks)), dtype=np.int64)]
         keys = ranks * (len(ranks) + 2) + second
         known *= 2
+        order = np.argsort(keys)
         if known >= depth:
-            return np.argsort(keys, kind="stable")
-        ranks = np.unique(keys, return_inverse=True)[1]
+            return order
+        ranks = np.empty_like(order)
+        ranks[order] = np.cumsum(np.r_[False, np.diff(keys[order]) > 0])
 
 
 def find_passages(texts: list[str], passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

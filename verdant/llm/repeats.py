@@ -25,8 +25,8 @@ from verdant.session import read_table
 
 LENGTH = 100
 ANCHOR = 20
-# Bytes of text whose anchors are sought at a time, and bytes in one transform.
-SLICE_BYTES, TRANSFORM_BYTES = 2_000_000, 2_000_000
+# Bytes of text whose anchors are sought at a time, and bytes in one transform: few enough for a processor's cache.
+SLICE_BYTES, TRANSFORM_BYTES = 150_000, 60_000
 # Different segments of one anchor that are compared in one transform.  Where there are
 # more, the strings in them are grouped by their own hashes.
 MOST_SEGMENTS = 2_000
@@ -87,7 +87,11 @@ def string_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     order.  The search stops at ``length``: boundaries not met by then separate
     suffixes that agree in at least as many symbols.
     """
-    order = suffix_array(text, length + 1)
+    # Symbols are at most 256, so seven of them fit in one number to start from.
+    padded, sevens = np.r_[text, np.zeros(6, dtype=np.int64)], np.zeros(len(text), dtype=np.int64)
+    for i in range(7):
+        sevens = sevens * 512 + padded[i : i + len(text)]
+    order = suffix_array(np.unique(sevens, return_inverse=True)[1], length + 1, known=7)
     before = text[order - 1]
     by_symbol = np.argsort(before, kind="stable")
     target = np.empty(len(text), dtype=np.int64)
@@ -179,7 +183,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """``row`` and ``start``, ``n`` for runs of strings that occur earlier; ``docs`` has ``doc_id``, ``row``, ``text``."""
     found = docs.mapInArrow(_find_segments, "doc_id long, row long, anchor long, content long, start int, n int")
     at = F.struct("doc_id", "row", "start").alias("at")
-    found = found.select("anchor", "content", "n", at)
+    found = stored(found.select("anchor", "content", "n", at), "segments")
     anchors = (
         found.groupBy("anchor")
         .agg(F.count("*").alias("uses"), F.min("content").alias("one"), F.max("content").alias("other"), F.min("at").alias("first"))
