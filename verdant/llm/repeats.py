@@ -184,25 +184,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = docs.mapInArrow(_find_segments, "doc_id long, row long, anchor long, content long, start int, n int")
     at = F.struct("doc_id", "row", "start").alias("at")
     found = stored(found.select("anchor", "content", "n", at), "segments")
-    anchors = (
-        found.groupBy("anchor")
-        .agg(F.count("*").alias("uses"), F.min("content").alias("one"), F.max("content").alias("other"), F.min("at").alias("first"))
-        .where("uses > 1")
-        .select("anchor", "first", (F.col("one") != F.col("other")).alias("differ"))
-    )
+    anchors = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = stored(found.join(anchors, "anchor"), "shared-segments")
-    equal = shared.where("NOT differ AND at != first").select("at.row", "at.start", "n")
-
-    differing = shared.where("differ").drop("first", "differ")
     kinds = stored(
-        differing.groupBy("anchor", "content").agg(F.min("at").alias("first"), F.max("n").alias("n")), "segment-kinds"
+        shared.groupBy("anchor", "content").agg(F.min("at").alias("first"), F.max("n").alias("n"), F.count("*").alias("uses")),
+        "segment-kinds",
     )
-    later = differing.join(kinds.select("anchor", "content", "first"), ["anchor", "content"])
-    later = later.where("at != first").select("at.row", "at.start", "n")
+    equal = kinds.where("uses > 1").select("anchor", "content", "first")
+    equal = shared.join(equal, ["anchor", "content"]).where("at != first").select("at.row", "at.start", "n")
+
+    differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     # The bytes of one segment of each kind, taken from its document.
     data = F.substring(F.col("text").cast("binary"), F.col("first.start") + 1, F.col("n") + LENGTH - 1)
     pieces = stored(
-        kinds.withColumn("row", F.col("first.row"))
+        kinds.join(differing, "anchor")
+        .withColumn("row", F.col("first.row"))
         .join(docs.select("row", "text"), "row")
         .select("anchor", F.struct(F.col("first").alias("at"), data.alias("data")).alias("piece")),
         "segment-texts",
@@ -220,7 +216,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     earliest = strings.groupBy("string").agg(F.min("at").alias("first"))
     frequent = strings.join(earliest, "string").where("at != first").select("at.row", "at.start", F.lit(1).alias("n"))
-    return equal.unionByName(later).unionByName(common).unionByName(frequent)
+    return equal.unionByName(stored(common.unionByName(frequent), "common-strings"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,6 +249,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), text_or_empty())
     runs = repeated_passages(docs).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    runs = stored(runs, "repeated-runs")
     return (
         docs.join(runs, "row", "left")
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text", "runs")

@@ -17,7 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    # Spark deletes the shuffle files of the steps before once its JVM has collected their plans.
+    # Left alone, that can take half an hour, and the files of all steps add up.
+    spark.sparkContext._jvm.System.gc()
+    return table
 
 
 def text_or_empty(name: str = "text") -> Column:
