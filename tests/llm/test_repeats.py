@@ -71,5 +71,19 @@ def test_equals_comparing_every_string(spark, monkeypatch, most_segments):
     assert [x for x in found if x[0] != 305] == [x for x in sorted(plain(texts), key=order) if x[0] != 305]
 
 
+def test_rows_split_differently_in_a_later_scan(spark, tmp_path):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    texts = [(i, "".join(rng.choices("abcdefgh ", k=50)) + (passage if i % 3 == 0 else "")) for i in range(60)]
+    documents(spark, texts).repartition(6).write.parquet(f"{tmp_path}/documents")
+    result = without_repeats(spark.read.parquet(f"{tmp_path}/documents"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        rows = result.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows) == plain(texts)
+
+
 def test_no_documents(spark):
     assert without_repeats(documents(spark, {})).collect() == []

@@ -247,7 +247,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept`` (the
     remaining bytes).  Null texts count as empty.
     """
+    # The numbers depend on how Spark splits the rows, which can change between scans, so they are given out once.
     docs = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), text_or_empty())
+    docs = stored(docs, "numbered-documents")
     runs = repeated_passages(docs).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     runs = stored(runs, "repeated-runs")
     return (
