@@ -28,17 +28,27 @@ MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-# Strings in which windows of WINDOW characters are measured, and the bits per character
-# from which a window counts as random: hexadecimal digits alone can't reach as many.
+# Strings in which windows of WINDOW characters are measured.
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-_HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
-LEAST_HEX_BITS, LEAST_BITS = 3.0, 3.9
+# Bits per character from which a window counts as random.  The fewer characters a string
+# draws on, the fewer bits it can reach: of random strings with 20 characters, 97 to 99 in a
+# hundred reach those of their class.  Words joined by separators reach as many, so strings
+# with separators need more.
+LEAST_BITS = (
+    (re.compile(r"[0-9a-fA-F]+"), 3.0),
+    (re.compile(r"[0-9A-Z]+"), 3.3),
+    (re.compile(r"[0-9a-z]+"), 3.4),
+    (re.compile(r"[0-9A-Za-z]+"), 3.6),
+    (re.compile(r".+"), 3.9),
+)
 # Random-looking strings that are no secrets: UUIDs, dates, addresses, alphabets and documented sample keys.
 _ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"|(?:https?|www)[/.]|0123456789|(?i:abcdefghij)|EXAMPLE"
+    r"|(?:https?|www)[/.]|0?1234567890?|(?i:abcdefgh" + "".join(f"{x}?" for x in "ijklmnopqrstuvwxyz") + ")"
+    r"|[A-Za-z0-9+/]{30}EXAMPLEKEY|(?<![A-Za-z0-9])[A-Za-z0-9]*EXAMPLE[A-Za-z0-9]*"
 )
 
 
@@ -71,6 +81,29 @@ def random_spans(text: str, start: int, least_bits: float) -> Iterator[tuple[int
         yield start + begin, start + end
 
 
+def entropy_spans(text: str, start: int) -> list[tuple[int, int]]:
+    """Random spans of a candidate, apart from its allowed parts; ``start`` is added to the positions.
+
+    What is left between allowed parts is measured as a whole, and so is each
+    unbroken run in it, as a key can stand in a path or behind a prefix.
+    """
+    edges = [0, *(x for m in _ALLOWED.finditer(text) for x in m.span()), len(text)]
+    found = []
+    for a, b in zip(edges[::2], edges[1::2]):
+        for begin, end in {(a, b), *(m.span() for m in _UNBROKEN.finditer(text, a, b))}:
+            part = text[begin:end]
+            if len(part) >= WINDOW and _DIGIT.search(part) and _LETTER.search(part):
+                bits = next(bits for kind, bits in LEAST_BITS if kind.fullmatch(part))
+                found += random_spans(part, start + begin, bits)
+    merged: list[tuple[int, int]] = []
+    for begin, end in sorted(found):
+        if merged and begin <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((begin, end))
+    return merged
+
+
 def scan(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of ``text`` in code points, by start and then kind."""
     lower, found = text.lower(), []
@@ -79,9 +112,8 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX_RUN.finditer(text)]
     for m in _CANDIDATE.finditer(text):
-        if _DIGIT.search(m[0]) and _LETTER.search(m[0]) and not _ALLOWED.search(m[0]):
-            bits = LEAST_HEX_BITS if _HEX_ONLY.fullmatch(m[0]) else LEAST_BITS
-            found += [("entropy", *span) for span in random_spans(m[0], m.start(), bits)]
+        if _DIGIT.search(m[0]) and _LETTER.search(m[0]):
+            found += [("entropy", *span) for span in entropy_spans(m[0], m.start())]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
