@@ -47,5 +47,16 @@ def test_templates_follow_their_labels(spark):
     assert {row.verdict for row in rows if row.host == "b.net"} == {"allow"}
 
 
+def test_blocked_branches_do_not_speak_for_others(spark):
+    rules = (("block", "a.net/de/"), ("block", "b.net/de/"), ("allow", "c.net/"))
+    urls = [f"http://a.net/{part}/{i}" for i in range(40) for part in ("de", "en", "es")]
+    # So many sections that each is rare.
+    urls += [f"http://b.net/{part}/{i}" for i in range(40) for part in ("de", *(f"part-{x}" for x in "ghijklmnopqrstuvwxyzGHIJK"))]
+    urls += [f"http://c.net/{i}" for i in range(200)]
+    rows = judge_urls(spark.createDataFrame([(i, url, "h", "t") for i, url in enumerate(urls)], SCHEMA), rules).collect()
+    assert len(rows) == len(urls)
+    assert {urls[row.page_id].split("/")[3] for row in rows if row.verdict == "block"} == {"de"}
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -20,7 +20,7 @@ RULES = (
 # Levels of a path that templates tell apart, and the share of a branch below which a segment becomes a wildcard.
 LEVELS, LEAST_SHARE = 4, 0.05
 # Labels that the overall rate counts for, the rate from which a template is rejected,
-# and the standard errors within which a branch counts as similar to its host.
+# and the standard errors within which the labels of similar branches count as alike.
 SMOOTHING, REJECTED_FROM, SIMILAR_WITHIN = 10.0, 0.5, 2.0
 WILDCARD = "*"
 
@@ -56,13 +56,14 @@ def _shape(path: Column) -> Column:
 
 
 def path_templates(shapes: DataFrame) -> DataFrame:
-    """Add ``template``, the place of each shape in the tree of its host.
+    """Add ``template``, the place of each shape in the tree of its host, and ``member``.
 
     ``shapes`` holds ``host``, ``shape`` and ``n``, the urls of that shape.  Level
     by level, a segment keeps its own branch if at least a twentieth of the urls
-    at that node take it, and shares the wildcard branch otherwise.
+    at that node take it, and shares the wildcard branch otherwise.  ``member`` is
+    the first segment that shares one, and empty if none does.
     """
-    tree = stored(shapes.withColumn("template", F.lit("")), "url-templates")
+    tree = stored(shapes.withColumns({"template": F.lit(""), "member": F.lit("")}), "url-templates")
     for level in range(LEVELS):
         tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         node = ["host", "template"]
@@ -70,9 +71,11 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         totals = branches.groupBy(node).agg(F.sum("taken").alias("total"))
         common = branches.join(totals, node).where(F.col("taken") >= LEAST_SHARE * F.col("total"))
         tree = tree.join(common.select(*node, "segment", F.lit(True).alias("is_common")), [*node, "segment"], "left")
-        own = F.when((F.col("segment") == "") | F.col("is_common"), F.col("segment")).otherwise(WILDCARD)
+        own = F.when((F.col("segment") == "") | F.col("is_common"), F.col("segment"))
         # Each level reads the one above three times, so it is written instead of planned anew.
-        tree = tree.withColumn("template", F.concat("template", F.lit("/"), own)).drop("segment", "is_common")
+        template = F.concat("template", F.lit("/"), F.coalesce(own, F.lit(WILDCARD)))
+        member = F.when((F.col("member") == "") & own.isNull(), F.col("segment")).otherwise(F.col("member"))
+        tree = tree.withColumns({"template": template, "member": member}).drop("segment", "is_common")
         tree = stored(tree, "url-templates")
     return tree
 
@@ -81,29 +84,39 @@ def judged_templates(shapes: DataFrame) -> DataFrame:
     """``host``, ``shape``, ``template``, ``purity`` and ``is_rejected`` for each shape.
 
     Besides ``n``, ``shapes`` holds how many of its urls have labels (``labelled``)
-    and how many of these are bad (``bad``).  Branches of a host whose bad share
-    is like that of the host as a whole are merged and share their labels; one
-    that differs stands alone.  The share is smoothed by the rate of all labels,
-    so a branch with few labels is not rejected for them.
+    and how many of these are bad (``bad``).  Branches of a host that have labels,
+    the same kinds of segments and like bad shares are merged and share their
+    labels; one that differs stands alone.  The share is smoothed by the rate of
+    all labels, so a branch with few labels is not rejected for them, and one
+    without any gets that rate.  In a wildcard branch each member counts once,
+    however many urls it has, and is then judged by its own labels first: one
+    large bad section does not speak for the others.
     """
-    tree = path_templates(shapes)
+    tree = path_templates(shapes).withColumn("is_shared", F.col("member") != "")
+    node = ["host", "template", "is_shared"]
     sums = [F.sum(x).alias(x) for x in ("labelled", "bad")]
-    branches = tree.groupBy("host", "template").agg(*sums)
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("in_host"), F.sum("bad").alias("bad_in_host"))
-    rate = (F.col("bad_in_host") + 0.5) / (F.col("in_host") + 1)
-    distance = F.abs(F.col("bad") - rate * F.col("labelled")) / F.sqrt(rate * (1 - rate) * F.greatest("labelled", F.lit(1)))
-    branches = branches.join(hosts, "host").withColumn(
-        "branch", F.when(distance <= SIMILAR_WITHIN, F.lit("similar")).otherwise(F.col("template"))
-    )
+    members = tree.groupBy(*node, "member").agg(*sums)
+    weight = F.when(F.col("is_shared"), 1 / F.greatest("labelled", F.lit(1))).otherwise(1.0)
+    branches = members.groupBy(node).agg(*(F.sum(F.col(x) * weight).alias(x) for x in ("labelled", "bad")))
+    branches = branches.withColumn("kinds", F.regexp_replace("template", r"[^/*]+", "word"))
+    alike = branches.groupBy("host", "kinds").agg(F.sum("labelled").alias("in_all"), F.sum("bad").alias("bad_in_all"))
+    rate = (F.col("bad_in_all") + 0.5) / (F.col("in_all") + 1)
+    distance = F.abs(F.col("bad") - rate * F.col("labelled")) / F.sqrt(rate * (1 - rate) * F.greatest("labelled", F.lit(1.0)))
+    is_alike = (F.col("labelled") > 0) & (distance <= SIMILAR_WITHIN)
+    alone = F.concat(F.col("is_shared").cast("string"), "template")
+    group = F.when(is_alike, F.concat(F.lit("alike"), "kinds")).otherwise(alone)
+    branches = branches.join(alike, ["host", "kinds"]).withColumn("branch", group)
     merged = branches.groupBy("host", "branch").agg(*sums)
     bad, labelled = tree.agg(F.sum("bad"), F.sum("labelled")).first()
-    purity = (F.col("bad") + SMOOTHING * (bad or 0) / (labelled or 1)) / (F.col("labelled") + SMOOTHING)
-    merged = merged.select("host", "branch", purity.alias("purity"))
-    verdicts = branches.select("host", "template", "branch").join(merged, ["host", "branch"]).drop("branch")
+    smoothed = lambda prior: (F.col("bad") + SMOOTHING * prior) / (F.col("labelled") + SMOOTHING)
+    merged = merged.select("host", "branch", smoothed(F.lit((bad or 0) / (labelled or 1))).alias("of_branch"))
+    verdicts = branches.select(*node, "branch").join(merged, ["host", "branch"]).drop("branch")
+    purity = F.when(F.col("is_shared"), smoothed(F.col("of_branch"))).otherwise(F.col("of_branch"))
+    verdicts = members.join(verdicts, node).select(*node, "member", purity.alias("purity"))
     return (
-        tree.select("host", "shape", "template")
-        .join(verdicts, ["host", "template"])
-        .withColumn("is_rejected", F.col("purity") >= REJECTED_FROM)
+        tree.select("host", "shape", "template", "is_shared", "member")
+        .join(verdicts, [*node, "member"])
+        .select("host", "shape", "template", "purity", (F.col("purity") >= REJECTED_FROM).alias("is_rejected"))
     )
 
 
