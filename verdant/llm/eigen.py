@@ -65,6 +65,8 @@ def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
     size = len(matrix)
     k = min(k, size)
     reach = np.abs(matrix).sum(axis=1).max(initial=0.0)
+    if reach == 0:
+        return np.zeros(k), np.eye(size)[:k]
     least = 8 * size * np.finfo(float).eps * max(reach, np.finfo(float).tiny)
     values, vectors = np.zeros(0), np.zeros((0, size))
     while len(values) < k:
@@ -75,7 +77,8 @@ def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
             alone = at_low - at_high == 1
             if alone:
                 value, vector = _refine(matrix, (low + high) / 2, vectors, number)
-                if low <= value <= high:
+                # A start halfway between two eigenvalues can lead to the wrong one; then the halving goes on.
+                if count_above(matrix, value + least) < number <= count_above(matrix, value - least):
                     break
             if high - low <= least:
                 value, vector = _refine(matrix, (low + high) / 2, vectors, number)
