@@ -46,6 +46,22 @@ def test_drain_metrics_do_not_depend_on_micro_batches(spark, small, split_dir):
     assert all(near(found[i], expected[i]) for i in expected)
 
 
+def test_the_online_loop_counts_all_rows_of_drains_that_arrive_in_pieces(spark, small, split_dir):
+    base = given_models(spark, small)[0]
+    results = []
+    for root, files in ((small, None), (split_dir, 1)):
+        stream = line_stream(spark, f"{root}/feed_lines.parque[t]", max_files_per_trigger=files)
+        run = online.run_service(spark, stream, base, fresh_dir(spark, "pieces"))
+        trace = {row.drain_no: row for row in online.trace_table(spark, run).collect()}
+        models = online.model_table(spark, run.out_dir, base)
+        buffer = spark.read.parquet(f"{run.out_dir}/buffer")
+        results.append((trace, rows(online.scored_predictions(spark, buffer, online.read_trace(spark, run.out_dir), models))))
+    (whole, predicted), (pieces, predicted_in_pieces) = results
+    assert whole.keys() == pieces.keys() and all(near(whole[i], pieces[i]) for i in whole)
+    assert predicted == predicted_in_pieces
+    assert len(predicted) == sum(row.rows for row in whole.values())
+
+
 def test_no_valid_line_gives_no_rows(spark, small, split_dir):
     root = fresh_dir(spark, "empty")
     read_table(spark, small, "feed_lines").withColumn("value", F.lit("/exit")).write.parquet(f"{root}/feed_lines.parquet")
