@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("specimens", "feed_lines", "feeds", "model_centers", "model_scalers")
+TABLES = ("specimens", "feed_lines", "feeds", "feed_sessions", "line_numbers", "model_centers", "model_scalers")
 
 
 def data_root() -> str:
