@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 import bruteforce as bf
+from verdant.operators.clustering import hash_start
 from verdant.plans import training
 from verdant.streaming import feeds as stream_feeds
 from verdant.streaming import online
@@ -29,6 +30,19 @@ def test_hash_start_kmeans(spark, request, folder):
         assert math.isclose(r["cost"], float(((X[a == c] - C[c]) ** 2).sum()), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_start_skips_copies(spark):
+    ids = np.arange(400)
+    vectors = np.zeros((400, 2))
+    vectors[::2, 0] = -0.0  # equal to 0
+    vectors[[17, 230, 231]] = [[1, 2], [3, 4], [1, 2]]
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "id long, v array<double>")
+    ordered = [tuple(v) for v in (vectors + 0.0)[bf.hash_order(ids)]]
+    expected = list(dict.fromkeys(ordered))
+    assert len(expected) == 3
+    for k in (1, 2, 3, 5):
+        assert hash_start(rows, "v", ["id"], k, 1, 2) == expected[:k]
+
+
 def test_k_sweep_costs(spark, small):
     sp, X = bf.usable_scaled_specimens(small)
     ordered = X[bf.hash_order(sp["specimen_id"].to_numpy())]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -96,28 +98,20 @@ def hash_start(
 ) -> list[tuple[float, ...]]:
     """The first k distinct vectors in hash order of the keys.
 
-    Rows are ordered by (md5('<seed>:<key>'), key).  Only a growing prefix of
-    that order is fetched (a distributed top-m, doubling m while the prefix
-    holds fewer than k distinct vectors), never the whole input.
+    Rows are ordered by (md5('<seed>:<key>'), key).  Each vector takes one
+    aggregation: the first row whose vector was not picked before.  Tasks send
+    one candidate each, and one row reaches the driver, however many rows are
+    copies.  With fewer than k distinct vectors, all of them are returned.
     """
-    order = df.select(
-        seeded_hash(keys, seed).alias("_h"), *[F.col(k_) for k_ in keys], F.col(vec)
-    )
-    m = max(4 * k, 16)
-    while True:
-        rows = order.orderBy("_h", *keys).limit(m).collect()
-        picked: list[tuple[float, ...]] = []
-        seen = set()
-        for r in rows:
-            v = tuple(float(x) + 0.0 for x in r[vec])
-            if v not in seen:
-                seen.add(v)
-                picked.append(v)
-                if len(picked) == k:
-                    return picked
-        if len(rows) < m:
-            return picked
-        m *= 4
+    order = df.select(seeded_hash(keys, seed).alias("_h"), *[F.col(k_) for k_ in keys], F.col(vec))
+    picked: list[tuple[float, ...]] = []
+    while len(picked) < k:
+        first = order.agg(F.min(F.struct("_h", *keys, vec)).alias("first")).first()["first"]
+        if first is None:
+            break
+        picked.append(tuple(float(x) + 0.0 for x in first[vec]))
+        order = order.where(reduce(or_, [F.col(vec).getItem(i) != x for i, x in enumerate(picked[-1])]))
+    return picked
 
 
 def kmeans_hash(
