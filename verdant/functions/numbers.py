@@ -29,11 +29,6 @@ def is_number_text(col: Column) -> Column:
     return col.rlike(NUMBER_PATTERN)
 
 
-def parse_number(col: Column) -> Column:
-    """Nearest double to an accepted number text; NULL for anything else."""
-    return F.when(is_number_text(col), col.try_cast("double"))
-
-
 def is_finite(col: Column) -> Column:
     """True for a finite double, false for NaN or an infinity, NULL for NULL.
 

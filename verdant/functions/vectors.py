@@ -29,10 +29,6 @@ def squared_distance(xs: Sequence[Column], center: Sequence[float]) -> Column:
     return reduce(add, terms)
 
 
-def squared_norm(xs: Sequence[Column]) -> Column:
-    return reduce(add, [x * x for x in xs])
-
-
 def nearest(xs: Sequence[Column], ids: Sequence[int], centers: Sequence[Sequence[float]]) -> Column:
     """struct(distance, cluster_id) of the nearest centre.
 
@@ -46,8 +42,3 @@ def nearest(xs: Sequence[Column], ids: Sequence[int], centers: Sequence[Sequence
         for i, c in zip(ids, centers, strict=True)
     ]
     return cands[0] if len(cands) == 1 else F.least(*cands)
-
-
-def element_columns(array_col: str, dim: int) -> list[Column]:
-    """The first ``dim`` elements of an array column as separate columns."""
-    return [F.col(array_col).getItem(i) for i in range(dim)]

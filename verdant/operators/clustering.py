@@ -25,21 +25,6 @@ def scaled_exprs(scaler: Scaler) -> list[Column]:
     return scale([F.col(f) for f in scaler.features], scaler.means, scaler.stds)
 
 
-def assign(
-    df: DataFrame,
-    xs: Sequence[Column],
-    centers: Centers,
-    cluster_col: str = "cluster_id",
-    distance_col: str | None = "distance",
-) -> DataFrame:
-    """Add the nearest centre (ties to the smallest id) and its squared distance."""
-    near = df.withColumn("_near", nearest(list(xs), centers.ids, centers.vectors))
-    cols = [F.col("_near.cluster_id").alias(cluster_col)]
-    if distance_col:
-        cols.append(F.col("_near.distance").alias(distance_col))
-    return near.select(*[c for c in df.columns], *cols)
-
-
 def assign_versions(
     df: DataFrame,
     models: Mapping[int, Model],
@@ -223,26 +208,6 @@ def kmeans_parallel(
     return Centers(tuple(range(len(cs))), tuple(cs))
 
 
-def cluster_sizes(df: DataFrame, vec: str, centers: Centers, dim: int) -> DataFrame:
-    """Rows and summed squared distance per centre, every centre listed."""
-    xs = [F.col(vec).getItem(i) for i in range(dim)]
-    scored = df.select(nearest(xs, centers.ids, centers.vectors).alias("_n"))
-    agg = scored.groupBy(F.col("_n.cluster_id").alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("size"), F.sum("_n.distance").alias("cost")
-    )
-    spark = df.sparkSession
-    ids = spark.createDataFrame(
-        [(int(i), [float(x) for x in v]) for i, v in zip(centers.ids, centers.vectors)],
-        "cluster_id int, center array<double>",
-    )
-    return ids.join(F.broadcast(agg), "cluster_id", "left").select(
-        "cluster_id",
-        "center",
-        F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.coalesce("cost", F.lit(0.0)).cast("double").alias("cost"),
-    )
-
-
 def score_records(
     df: DataFrame,
     model: Model,

@@ -89,15 +89,6 @@ def fit_scaler(df: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     )
 
 
-def scaled_columns(scaler: Scaler) -> list[Column]:
-    return scale([F.col(f) for f in scaler.features], scaler.means, scaler.stds)
-
-
-def standardize(df: DataFrame, scaler: Scaler, out: str = "scaled") -> DataFrame:
-    """Add the scaled feature vector as an array column."""
-    return df.withColumn(out, F.array(*scaled_columns(scaler)))
-
-
 def approx_quantiles(
     df: DataFrame,
     features: Sequence[str] = FEATURES,

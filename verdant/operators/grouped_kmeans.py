@@ -170,27 +170,6 @@ def grouped_kmeans(
     }
 
 
-def grouped_sizes(
-    rows: DataFrame, fit_col: str, xs: Sequence[str], fits: Mapping[Hashable, Centers]
-) -> dict[Hashable, dict[int, tuple[int, float]]]:
-    """Per fit and centre: rows nearest it and their summed squared distance."""
-    fits = {f: c for f, c in fits.items() if c.k}
-    if not fits:
-        return {}
-    spark = rows.sparkSession
-    cf = _centre_frame(spark, fit_col, rows.schema[fit_col].dataType, {f: list(c.vectors) for f, c in fits.items()})
-    kmax = max(c.k for c in fits.values())
-    near = rows.select(fit_col, *xs).join(F.broadcast(cf), fit_col).select(
-        fit_col, _nearest_of([F.col(x) for x in xs], F.col("_cs"), kmax).alias("_n")
-    )
-    out: dict[Hashable, dict[int, tuple[int, float]]] = {}
-    for r in near.groupBy(fit_col, F.col("_n.cluster_id").alias("_c")).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.sum("_n.distance").alias("_cost")
-    ).collect():
-        out.setdefault(r[fit_col], {})[int(r["_c"])] = (int(r["_cnt"]), float(r["_cost"]))
-    return out
-
-
 # ---------------------------------------------------------------------------
 # Fits of bounded windows inside their own task.
 # ---------------------------------------------------------------------------

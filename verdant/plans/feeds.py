@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.numbers import NUMBER_PATTERN
-from verdant.operators.ingest import classify_lines, clean_lines, rejected_lines
+from verdant.operators.ingest import classify_lines, clean_lines
 from verdant.plans.tables import feed_lines
 from verdant.schema import FEATURES, HEADER_LINE, RECORD_FIELDS
 from verdant.session import read_table
@@ -26,11 +26,6 @@ def clean_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept deliveries that are not valid records, with the first rule broken."""
-    return rejected_lines(classify_lines(feed_lines(spark, data_dir)), ["line_id", "feed_id", "drain_no"])
-
-
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's identifying columns and its outcome."""
     return classify_lines(feed_lines(spark, data_dir)).select(
