@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.numbers import is_finite
-from verdant.functions.vectors import scale
 from verdant.schema import FEATURES
 from verdant.sources.models import Scaler
 
