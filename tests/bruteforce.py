@@ -89,16 +89,15 @@ def silhouette(X: np.ndarray, labels: np.ndarray) -> float | None:
     ids = np.unique(labels)
     if len(ids) < 2:
         return None
-    D = squared(X, X)
-    s = np.zeros(len(X))
-    for i in range(len(X)):
-        own = labels == labels[i]
-        n_own = own.sum()
-        if n_own == 1:
-            continue
-        a = D[i, own].sum() / (n_own - 1)
-        b = min(D[i, labels == c].mean() for c in ids if c != labels[i])
-        s[i] = 0.0 if a == b else (b - a) / max(a, b)
+    D = sum((X[:, None, i] - X[None, :, i]) ** 2 for i in range(X.shape[1]))
+    member = labels[:, None] == ids[None, :]
+    n = member.sum(axis=0)
+    totals = D @ member.astype(float)
+    size = (member * n).sum(axis=1)
+    a = (totals * member).sum(axis=1) / np.maximum(size - 1, 1)
+    b = np.where(member, np.inf, totals / n).min(axis=1)
+    larger = np.maximum(a, b)
+    s = np.where((size == 1) | (a == b), 0.0, (b - a) / np.where(larger == 0, 1.0, larger))
     return float(s.mean())
 
 
@@ -109,7 +108,8 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
     features).  Returns drain_no, model_version, rows, clusters, wait, refit,
     window_rows, window_silhouette, new_version; ``attrs["window_scores"]``
     holds each refit's window cost, clusters and silhouette under the
-    outgoing and the refitted centres.
+    outgoing and the refitted centres, ``attrs["models"]`` the centres and
+    cluster sizes by version, and ``attrs["clusters"]`` each record's cluster.
     """
     mean, std = scaler(data_dir)
     C = centres(data_dir)
@@ -118,10 +118,12 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
     drain_of = records["drain_no"].to_numpy()
     version, next_version, counter = 0, 1, 0
     buffer: list[np.ndarray] = []
-    out, scores = [], []
+    out, scores, models = [], [], {}
+    cluster_of = np.full(len(records), -1)
     for d in sorted(set(drain_of.tolist())):
         idx = np.nonzero(drain_of == d)[0]
-        clusters = len(np.unique(nearest(X_all[idx], C)))
+        cluster_of[idx] = nearest(X_all[idx], C)
+        clusters = len(np.unique(cluster_of[idx]))
         wait = clusters < 2
         buffer.append(idx)
         counter += 1
@@ -133,6 +135,7 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
             order = b[hash_order(keys[b])]
             C = lloyd(X_all[order])
             after = nearest(X_all[b], C)
+            models[next_version] = (C, np.bincount(after, minlength=len(C)))
             scores.append(
                 (next_version, d, version, len(b), cost_before, float(((X_all[b] - C[after]) ** 2).sum()),
                  len(np.unique(before)), len(np.unique(after)), sil, silhouette(X_all[b], after))
@@ -154,4 +157,5 @@ def online_trace(records: pd.DataFrame, data_dir: str, keep_history: bool = Fals
         columns=["new_version", "drain_no", "model_version", "window_rows", "cost_before", "cost_after",
                  "clusters_before", "clusters_after", "silhouette_before", "silhouette_after"],
     )
+    trace.attrs["models"], trace.attrs["clusters"] = models, cluster_of
     return trace

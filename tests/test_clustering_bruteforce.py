@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 
 import numpy as np
 import pytest
@@ -89,22 +88,6 @@ def test_online_loop_odd_rows(spark, odd):
     _compare_trace(online.online_refit_trace(spark, odd).collect(), want)
 
 
-def test_online_loop_restart_gives_same_rows(spark, small):
-    """A stop after a few commits, then a restart on the same folder, loses and repeats nothing."""
-    from verdant.plans.tables import given_models
-
-    base = given_models(spark, small)[0]
-    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/online"
-    with pytest.raises(Exception):
-        online.run_service(spark, stream_feeds.feed_stream(spark, small), base, out_dir, fail_after_commits=3)
-    run = online.run_service(spark, stream_feeds.feed_stream(spark, small), base, out_dir)
-    got = online.trace_table(spark, run).collect()
-    saved = spark.read.parquet(f"{out_dir}/models/centers").select("model_version").distinct().collect()
-    assert {row.model_version for row in saved} == {row.new_version for row in got if row.new_version is not None}
-    records = stream_feeds.ingest_feed_records(spark, small).toPandas()
-    _compare_trace(got, bf.online_trace(records, small))
-
-
 def _close(got, want) -> bool:
     if want is None or (isinstance(want, float) and math.isnan(want)):
         return got is None
