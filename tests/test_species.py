@@ -32,3 +32,8 @@ def test_made_up_spellings(spark):
         "": (None, 1, 1),
         " \t": (None, 1, 0),
     }
+
+
+def test_conditions_on_records_do_not_repeat_the_parsing(spark, small):
+    plan = species.unify_species_names(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == plan.count("Relation [line_id")
