@@ -31,3 +31,8 @@ def test_medians_are_exact(spark):
     rows = [(k, v) for k, vs in groups.items() for v in vs] + [("one", None), ("none", None)]
     found = grouped_medians(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect()
     assert {row.k: row["median"] for row in found} == {k: median(vs) for k, vs in groups.items()}
+
+
+def test_each_line_is_parsed_once(spark, small):
+    plan = unusual.flag_unusual_records(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
