@@ -36,3 +36,8 @@ def test_cluster_drift_by_drain(spark, request, folder):
         assert np.allclose(r["mean"], m, rtol=1e-9, atol=1e-9)
         assert math.isclose(r["drift"], drift, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(r["mean_sq_distance"], msd, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_first_deliveries_are_parsed_once(spark, small):
+    plan = stream_scoring.stream_score_deduplicated(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
