@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import bruteforce as bf
-from verdant.operators.clustering import hash_start
+from verdant.operators.clustering import _round_stats, hash_start
 from verdant.plans import training
 from verdant.streaming import feeds as stream_feeds
 from verdant.streaming import online
@@ -106,3 +106,19 @@ def test_refit_window_scores(spark, small):
         for col in ("cost_before", "cost_after", "silhouette_before", "silhouette_after"):
             assert _close(g[col], getattr(w, col)), (w.new_version, col)
         assert g["cost_improved"] == (w.cost_after <= w.cost_before)
+
+
+def test_a_round_sends_one_row_per_cluster_and_batch(spark):
+    points = [(float(x), float(x % 7)) for x in range(200)]
+    data = spark.createDataFrame(points, "x double, y double")
+    centres = {2: [(0.0, 0.0), (150.0, 3.0)], 3: [(0.0, 0.0), (90.0, 3.0), (1e9, 0.0)]}
+    stats = _round_stats(data, ["x", "y"], centres)
+    near = {}
+    for k, cs in centres.items():
+        for p in points:
+            near.setdefault((k, min(range(len(cs)), key=lambda c: math.dist(p, cs[c]))), []).append(p)
+    assert stats.keys() == near.keys()  # a centre without rows has no entry
+    for (k, c), rows in near.items():
+        n, sums, cost = stats[k, c]
+        assert n == len(rows) and sums == tuple(map(sum, zip(*rows)))
+        assert cost == pytest.approx(sum(math.dist(p, centres[k][c]) ** 2 for p in rows))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from verdant.functions.vectors import nearest
 from verdant.operators import evaluation as ev
 from verdant.operators import features as fx
 from verdant.operators.clustering import kmeans_hash, kmeans_parallel, scaled_exprs
+from verdant.operators.window_fits import measure_windows
 from verdant.plans.preparation import read_inferred, write_split
 from verdant.plans.tables import given_models, usable_specimens
 from verdant.schema import FEATURES, LABEL
@@ -81,19 +83,17 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 4,
     """Cost and silhouette of reproducible k-means for each k, sharing every pass."""
     rows = scaled_specimens(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     fits = kmeans_hash(rows, "scaled", ["specimen_id"], ks, HASH_SEED, ROUNDS, len(FEATURES))
-    dim = len(FEATURES)
-    xs = [F.col("scaled").getItem(i) for i in range(dim)]
-    entries = [
-        F.struct(F.lit(k).alias("k"), nearest(xs, fits[k].centers.ids, fits[k].centers.vectors).getField("cluster_id").alias("cluster_id"))
-        for k in ks
-        if fits[k].centers.k
-    ]
-    scored = rows.select("scaled", F.explode(F.array(*entries)).alias("_a")).select("_a.k", "_a.cluster_id", "scaled")
-    sil = ev.silhouette(scored, xs, "cluster_id", ["k"])
-    summary = spark.createDataFrame(
-        [(int(k), int(fits[k].centers.k), float(fits[k].cost)) for k in ks], "k int, centres int, cost double"
+    # All rows form one window, which is measured under the centres of each k.
+    xs = [f"x{i}" for i in range(len(FEATURES))]
+    vectors = rows.select(F.lit(0).cast("long").alias("drain_no"), *[F.col("scaled").getItem(i).alias(x) for i, x in enumerate(xs)])
+    found = [k for k in ks if fits[k].centers.k]
+    scores = measure_windows(vectors, xs, [(0, 0)] * len(found), [np.array(fits[k].centers.vectors) for k in found]) if found else []
+    rows.unpersist()
+    silhouettes = {k: score.silhouette for k, score in zip(found, scores, strict=True)}
+    return spark.createDataFrame(
+        [(int(k), int(fits[k].centers.k), float(fits[k].cost), silhouettes.get(k)) for k in ks],
+        "k int, centres int, cost double, silhouette double",
     )
-    return summary.join(sil.select("k", "silhouette"), "k", "left").select("k", "centres", "cost", "silhouette")
 
 
 # ---------------------------------------------------------------------------
