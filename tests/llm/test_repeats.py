@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from texts import documents
 
 from verdant.llm import repeats
 from verdant.llm.repeats import LENGTH, repeated_strings, string_classes, without_repeats
+from verdant.session import shared_root
 
 
 def test_transform_separates_exactly_the_different_strings():
@@ -87,3 +89,13 @@ def test_rows_split_differently_in_a_later_scan(spark, tmp_path):
 
 def test_no_documents(spark):
     assert without_repeats(documents(spark, {})).collect() == []
+
+
+def test_tables_of_single_steps_are_removed(spark):
+    text = "".join(random.Random(5).choices("abcdef ", k=400))
+    docs = spark.createDataFrame([(i, text[i:] + str(i)) for i in range(4)], "doc_id long, text string")
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.iterdir()) if root.exists() else set()
+    assert len(without_repeats(docs).collect()) == 4
+    made = {path.name.rsplit("-", 1)[0] for path in set(root.iterdir()) - before}
+    assert "numbered-documents" in made and not made & {"segments", "segment-texts"}

@@ -13,6 +13,7 @@ one, and such a run of strings is a segment.  Spark groups segments by anchor:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.decontamination import suffix_array
-from verdant.llm.tables import stored, text_or_empty
+from verdant.llm.tables import stored, stored_meanwhile, text_or_empty
 from verdant.session import read_table
 
 LENGTH = 100
@@ -30,6 +31,8 @@ SLICE_BYTES, TRANSFORM_BYTES = 150_000, 60_000
 # Different segments of one anchor that are compared in one transform.  Where there are
 # more, the strings in them are grouped by their own hashes.
 MOST_SEGMENTS = 2_000
+# Parts in which segments are grouped by anchor.
+SHARES = 4
 
 _BYTE_VALUES = np.random.default_rng(2).integers(1, 2**64, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -183,9 +186,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """``row`` and ``start``, ``n`` for runs of strings that occur earlier; ``docs`` has ``doc_id``, ``row``, ``text``."""
     found = docs.mapInArrow(_find_segments, "doc_id long, row long, anchor long, content long, start int, n int")
     at = F.struct("doc_id", "row", "start").alias("at")
-    found = stored(found.select("anchor", "content", "n", at), "segments")
-    anchors = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = stored(found.join(anchors, "anchor"), "shared-segments")
+    with stored_meanwhile(found.select("anchor", "content", "n", at), "segments") as found:
+        # One share of the anchors after another, so that only a share of the segments is shuffled at a time.
+        shares = []
+        for i in range(SHARES):
+            share = found.where(F.pmod("anchor", F.lit(SHARES)) == i)
+            anchors = share.groupBy("anchor").count().where("count > 1").select("anchor")
+            shares.append(stored(share.join(anchors, "anchor"), "shared-segments"))
+    shared = reduce(DataFrame.unionAll, shares)
     kinds = stored(
         shared.groupBy("anchor", "content").agg(F.min("at").alias("first"), F.max("n").alias("n"), F.count("*").alias("uses")),
         "segment-kinds",
@@ -196,13 +204,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     # The bytes of one segment of each kind, taken from its document.
     data = F.substring(F.col("text").cast("binary"), F.col("first.start") + 1, F.col("n") + LENGTH - 1)
-    pieces = stored(
+    pieces = (
         kinds.join(differing, "anchor")
         .withColumn("row", F.col("first.row"))
         .join(docs.select("row", "text"), "row")
-        .select("anchor", F.struct(F.col("first").alias("at"), data.alias("data")).alias("piece")),
-        "segment-texts",
+        .select("anchor", F.struct(F.col("first").alias("at"), data.alias("data")).alias("piece"))
     )
+    with stored_meanwhile(pieces, "segment-texts") as pieces:
+        common = stored(_strings_in_common(pieces), "common-strings")
+    return equal.unionByName(common)
+
+
+def _strings_in_common(pieces: DataFrame) -> DataFrame:
+    """Runs of strings in the different segments of an anchor that an earlier one of them has, too."""
     sizes = pieces.groupBy("anchor").count()
     many = sizes.where(F.col("count") > MOST_SEGMENTS).select("anchor")
     grouped = pieces.join(many, "anchor", "left_anti").groupBy("anchor").agg(F.collect_list("piece").alias("pieces"))
@@ -216,7 +230,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     earliest = strings.groupBy("string").agg(F.min("at").alias("first"))
     frequent = strings.join(earliest, "string").where("at != first").select("at.row", "at.start", F.lit(1).alias("n"))
-    return equal.unionByName(stored(common.unionByName(frequent), "common-strings"))
+    return common.unionByName(frequent)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage: a lost executor costs its running tasks only, never
     the steps that led to the table.
     """
-    spark: SparkSession = df.sparkSession
+    return _written(df, fresh_dir(df.sparkSession, purpose))
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A stored table whose files are removed at the end of the block, for what only the next steps read."""
+    spark = df.sparkSession
     path = fresh_dir(spark, purpose)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    spark: SparkSession = df.sparkSession
     df.write.option("compression", "zstd").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     # Spark deletes the shuffle files of the steps before once its JVM has collected their plans.
