@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from statistics import median
 
 import pytest
@@ -36,3 +37,16 @@ def test_medians_are_exact(spark):
 def test_each_line_is_parsed_once(spark, small):
     plan = unusual.flag_unusual_records(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, small):
+    """The JVM only interprets methods of more than 8000 bytes, for every row."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = unusual.flag_unusual_records(spark, small)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) <= 8000

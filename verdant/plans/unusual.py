@@ -49,8 +49,9 @@ WHERE typical_distance IS NULL OR distance > {FACTOR} * typical_distance"""
 def with_distances(records: DataFrame, model: Model) -> DataFrame:
     """Add the nearest cluster, the distance from its centre and the feature that differs most."""
     xs = scaled_exprs(model.scaler)
-    near = nearest(xs, model.centers.ids, model.centers.vectors)
-    scaled = records.withColumns({"_scaled": F.array(*xs), "_near": near})
+    scaled = records.withColumn("_scaled", F.array(*xs))
+    near = nearest([F.col("_scaled")[i] for i in range(len(xs))], model.centers.ids, model.centers.vectors)
+    scaled = scaled.withColumn("_near", near)
     centre = F.create_map(
         *[part for i, c in zip(model.centers.ids, model.centers.vectors) for part in (F.lit(int(i)), F.array(*map(F.lit, c)))]
     )
