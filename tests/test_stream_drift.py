@@ -9,6 +9,7 @@ import pytest
 
 import bruteforce as bf
 from verdant.schema import FEATURES
+from verdant.session import fresh_dir
 from verdant.streaming import feeds as stream_feeds
 from verdant.streaming import scoring as stream_scoring
 
@@ -41,3 +42,11 @@ def test_cluster_drift_by_drain(spark, request, folder):
 def test_first_deliveries_are_parsed_once(spark, small):
     plan = stream_scoring.stream_score_deduplicated(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_dedupe_state_holds_each_text_once(spark, small):
+    out = fresh_dir(spark, "dedupe")
+    stream_feeds.dedupe_stream(stream_feeds.feed_stream(spark, small), out)
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert state.schema["value"].dataType.simpleString().count("value:string") == 1
+    assert state.count() == stream_feeds.read_deduped(spark, out).count() > 0
