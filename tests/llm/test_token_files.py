@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from texts import documents
 
+from verdant.llm import tokenizing
 from verdant.llm.token_files import document_starts, pack_integers, read_token_files, unpack_integers, write_token_files
 from verdant.llm.tokenizing import TextEncoder, read_tokenizer, tokenizer_file
 from verdant.session import fresh_dir
@@ -46,6 +47,21 @@ def test_remembered_words_give_the_same_ids(tokenizer):
         assert list(ids) == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_slices_of_plain_and_loose_texts_keep_their_order(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "SLICE_CHARS", 60)
+    texts = ["one two, three\nfour", "", "two  three", "\n\nfour five.", "one", "é two é\né", " six", "two three four "] * 5
+    assert [list(ids) for ids in TextEncoder(tokenizer).encode(texts)] == [plain_ids(tokenizer, x) for x in texts]
+
+
+def test_words_that_start_a_line_are_merged_once_without_the_full_tokenizer(tokenizer):
+    encoder, merged, merge = TextEncoder(tokenizer), [], TextEncoder(tokenizer)._merge
+    encoder._merge = lambda letters: merged.append(letters) or merge(letters)
+    text = "one two\ntwo, two.\ntwo"
+    for ids in encoder.encode([text, text]):
+        assert list(ids) == plain_ids(tokenizer, text)
+    assert sorted(merged) == ["two", "\u0120two"]
+
+
 def test_files_return_the_ids_in_order(spark, tokenizer):
     texts = [(5, "a b c"), (None, "no id"), (2, None), (3, ""), (9, "word " * 30_000), (5, "a b c"), (4, " \n é")]
     path = fresh_dir(spark, "test")
