@@ -73,6 +73,25 @@ def test_equals_comparing_every_string(spark, monkeypatch, most_segments):
     assert [x for x in found if x[0] != 305] == [x for x in sorted(plain(texts), key=order) if x[0] != 305]
 
 
+def test_frequent_segments_are_regrouped_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_SEGMENTS", 20)
+    made, find = [], repeats.repeated_passages
+
+    def counted(docs, *anchor):
+        made.append((docs.count(), *anchor))
+        return find(docs, *anchor)
+
+    monkeypatch.setattr(repeats, "repeated_passages", counted)
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(130)
+    texts = [(i, some(100) + passage + some(100)) for i in range(60)]
+    rows = without_repeats(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows) == plain(texts)
+    # Both ends of the passage differ in every text; each step passes on few segments of a text, not its strings.
+    assert len(made) > 1 and all(n <= 4 * len(texts) for n, *_ in made)
+
+
 def test_rows_split_differently_in_a_later_scan(spark, tmp_path):
     rng = random.Random(4)
     passage = "".join(rng.choices("abcdefgh ", k=150))

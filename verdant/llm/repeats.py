@@ -8,12 +8,16 @@ one, and such a run of strings is a segment.  Spark groups segments by anchor:
 * where all segments of an anchor are equal, all but the earliest are repeats;
 * where they differ, as at the ends of a shared passage, a Burrows-Wheeler
   transform of the different ones tells which strings they have in common.
+
+Where too many segments differ for one transform, they are cut into shorter
+ones by longer anchors, which fewer of them share, and grouped again.  The
+longest anchor is a whole string, so nothing is left to compare in the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ ANCHOR = 20
 # Bytes of text whose anchors are sought at a time, and bytes in one transform: few enough for a processor's cache.
 SLICE_BYTES, TRANSFORM_BYTES = 150_000, 60_000
 # Different segments of one anchor that are compared in one transform.  Where there are
-# more, the strings in them are grouped by their own hashes.
+# more, they are grouped again by longer anchors.
 MOST_SEGMENTS = 2_000
 # Parts in which segments are grouped by anchor.
 SHARES = 4
@@ -52,7 +56,7 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return _mixed(hashes[: len(data) - length + 1], hashes[length - half :])
 
 
-def segments(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+def segments(data: np.ndarray, ends: np.ndarray, anchor: int = ANCHOR) -> dict[str, np.ndarray]:
     """Segments of texts that stand one after another in ``data`` and end at ``ends``.
 
     ``start`` is the first string of a segment, ``n`` their number, ``anchor``
@@ -61,8 +65,8 @@ def segments(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     none = np.zeros(0, dtype=np.int64)
     if len(data) < LENGTH:
         return {"start": none, "n": none, "anchor": none, "content": none}
-    value = _string_hashes(data, ANCHOR)
-    place, width, wanted = np.arange(len(value), dtype=np.int32), 1, LENGTH - ANCHOR + 1
+    value = _string_hashes(data, anchor)
+    place, width, wanted = np.arange(len(value), dtype=np.int32), 1, LENGTH - anchor + 1
     hashes = value
     while width < wanted:  # the least hash among twice as many neighbours, the first one if they are equal
         step = min(width, wanted - width)
@@ -139,10 +143,10 @@ def repeated_strings(pieces: list[bytes]) -> list[np.ndarray]:
     return [repeated[a:b] - start for a, b, start in zip(cuts[:-1], cuts[1:], first)]
 
 
-def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_segments(batches: Iterator[pa.RecordBatch], anchor: int) -> Iterator[pa.RecordBatch]:
     def found(ids: list, texts: list[bytes]) -> pa.RecordBatch:
         ends = np.cumsum([len(x) for x in texts])
-        own = segments(np.frombuffer(b"".join(texts), dtype=np.uint8), ends)
+        own = segments(np.frombuffer(b"".join(texts), dtype=np.uint8), ends, anchor)
         text = np.searchsorted(ends, own["start"], side="right")
         start = own["start"] - np.r_[0, ends][text]
         doc_id, row = (pa.array([x[i] for x in ids], pa.int64()).take(pa.array(text)) for i in (0, 1))
@@ -154,7 +158,7 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids, texts, size = [], [], 0
         for doc_id, row, text in zip(*(batch.column(x) for x in ("doc_id", "row", "text"))):
             ids.append((doc_id.as_py(), row.as_py()))
-            texts.append(text.as_py().encode())
+            texts.append(text.as_py())
             size += len(texts[-1])
             if size >= SLICE_BYTES:
                 yield found(ids, texts)
@@ -182,15 +186,20 @@ def _common_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``row`` and ``start``, ``n`` for runs of strings that occur earlier; ``docs`` has ``doc_id``, ``row``, ``text``."""
-    found = docs.mapInArrow(_find_segments, "doc_id long, row long, anchor long, content long, start int, n int")
+def repeated_passages(docs: DataFrame, anchor: int = ANCHOR) -> DataFrame:
+    """``row`` and ``start``, ``n`` for runs of strings that occur earlier.
+
+    ``docs`` has ``doc_id``, ``row`` and ``text``, a string or its bytes;
+    ``anchor`` is the length of the anchors, at most that of a string.
+    """
+    texts = docs.select("doc_id", "row", F.col("text").cast("binary"))
+    found = texts.mapInArrow(partial(_find_segments, anchor=anchor), "doc_id long, row long, anchor long, content long, start int, n int")
     at = F.struct("doc_id", "row", "start").alias("at")
     with stored_meanwhile(found.select("anchor", "content", "n", at), "segments") as found:
         # One share of the anchors after another, so that only a share of the segments is shuffled at a time.
-        shares = []
-        for i in range(SHARES):
-            share = found.where(F.pmod("anchor", F.lit(SHARES)) == i)
+        shares, n_shares = [], SHARES if anchor == ANCHOR else 1
+        for i in range(n_shares):
+            share = found.where(F.pmod("anchor", F.lit(n_shares)) == i)
             anchors = share.groupBy("anchor").count().where("count > 1").select("anchor")
             shares.append(stored(share.join(anchors, "anchor"), "shared-segments"))
     shared = reduce(DataFrame.unionAll, shares)
@@ -211,26 +220,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .select("anchor", F.struct(F.col("first").alias("at"), data.alias("data")).alias("piece"))
     )
     with stored_meanwhile(pieces, "segment-texts") as pieces:
-        common = stored(_strings_in_common(pieces), "common-strings")
+        common = _strings_in_common(pieces, anchor)
     return equal.unionByName(common)
 
 
-def _strings_in_common(pieces: DataFrame) -> DataFrame:
+def _strings_in_common(pieces: DataFrame, anchor: int) -> DataFrame:
     """Runs of strings in the different segments of an anchor that an earlier one of them has, too."""
-    sizes = pieces.groupBy("anchor").count()
-    many = sizes.where(F.col("count") > MOST_SEGMENTS).select("anchor")
+    many = pieces.groupBy("anchor").count().where(F.col("count") > MOST_SEGMENTS).select("anchor")
+    many = stored(many, "frequent-anchors")
     grouped = pieces.join(many, "anchor", "left_anti").groupBy("anchor").agg(F.collect_list("piece").alias("pieces"))
-    common = grouped.select("pieces").mapInArrow(_common_strings, "row long, start int, n int")
-
-    offset = F.explode(F.sequence(F.lit(0), F.octet_length("piece.data") - LENGTH)).alias("offset")
-    strings = pieces.join(many, "anchor", "left_semi").select("piece", offset)
-    strings = strings.select(
-        F.sha2(F.substring("piece.data", F.col("offset") + 1, F.lit(LENGTH)), 256).alias("string"),
-        F.struct("piece.at.doc_id", "piece.at.row", (F.col("piece.at.start") + F.col("offset")).alias("start")).alias("at"),
-    )
-    earliest = strings.groupBy("string").agg(F.min("at").alias("first"))
-    frequent = strings.join(earliest, "string").where("at != first").select("at.row", "at.start", F.lit(1).alias("n"))
-    return common.unionByName(frequent)
+    common = stored(grouped.select("pieces").mapInArrow(_common_strings, "row long, start int, n int"), "common-strings")
+    if many.isEmpty():
+        return common
+
+    # Segments take the place of documents, numbered in the order of their texts.
+    frequent = pieces.join(many, "anchor", "left_semi").select("piece.*").orderBy("at")
+    frequent = frequent.select("at", "at.doc_id", F.monotonically_increasing_id().alias("row"), F.col("data").alias("text"))
+    frequent = stored(frequent, "frequent-segments")
+    runs = repeated_passages(frequent.drop("at"), LENGTH - (LENGTH - anchor) // 4)
+    runs = runs.join(frequent.select("row", "at"), "row").select("at.row", (F.col("at.start") + F.col("start")).alias("start"), "n")
+    return common.unionByName(runs)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
